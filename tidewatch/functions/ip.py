@@ -46,4 +46,9 @@ def is_internal(number: Column) -> Column:
 
 def network_end(network: Column, prefix_len: Column) -> Column:
     """Last address number of a network: ``network + 2^(32 - prefix_len) - 1``."""
-    return network + F.shiftleft(F.lit(1).cast("bigint"), 32 - prefix_len) - 1
+    return network + pow2(32 - prefix_len) - 1
+
+
+def pow2(bits: Column) -> Column:
+    """``2^bits`` as bigint for a column of bit counts 0-32."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), bits)

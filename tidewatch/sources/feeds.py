@@ -115,7 +115,11 @@ def alert_envelope_rejects(polls: DataFrame) -> DataFrame:
     that is not an object, lacks an event ID, or is not a weak-password
     finding and has no valid IPv4 source.
     """
-    parsed = parse_alert_polls(polls)
+    return alert_rejects_of(parse_alert_polls(polls))
+
+
+def alert_rejects_of(parsed: DataFrame) -> DataFrame:
+    """Rejects of already parsed alert polls (see ``alert_envelope_rejects``)."""
     bad_responses = parsed.where(F.col("response_error").isNotNull()).select(
         "poll_id", F.lit("response").alias("kind"), F.lit(None).cast("int").alias("record_position"),
         F.col("response_error").alias("reason"))
@@ -198,7 +202,11 @@ def read_sensor_events(polls: DataFrame) -> DataFrame:
 
 def sensor_rejects(polls: DataFrame) -> DataFrame:
     """Landed sensor responses and records that cannot be read."""
-    parsed = parse_sensor_polls(polls)
+    return sensor_rejects_of(parse_sensor_polls(polls))
+
+
+def sensor_rejects_of(parsed: DataFrame) -> DataFrame:
+    """Rejects of already parsed sensor polls (see ``sensor_rejects``)."""
     bad_responses = parsed.where(F.col("response_error").isNotNull()).select(
         "poll_id", F.lit("response").alias("kind"), F.lit(None).cast("int").alias("record_position"),
         F.col("response_error").alias("reason"))
