@@ -7,24 +7,21 @@ from pyspark.sql import functions as F
 
 # Exactly four dot-separated decimal numbers of one to three ASCII digits.
 # ``\z`` (not ``$``) so that a trailing newline never passes.
-_DOTTED_QUAD = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
-
-
-def _octet(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, _DOTTED_QUAD, i).cast("bigint")
+_DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 
 def ipv4_to_long(text: Column | str) -> Column:
     """``a*16777216 + b*65536 + c*256 + d`` for a plain IPv4 text, else null.
 
-    Spaces, IPv6, short forms and octets above 255 give null.
+    Spaces, IPv6, short forms and octets above 255 give null.  One regex
+    test, then a split on the dots.
     """
     c = F.col(text) if isinstance(text, str) else text
-    a, b, cc, d = (_octet(c, i) for i in range(1, 5))
+    parts = F.split(c, r"\.", -1)
+    a, b, cc, d = (F.try_element_at(parts, F.lit(i)).try_cast("bigint") for i in range(1, 5))
     number = a * 16777216 + b * 65536 + cc * 256 + d
-    shaped = c.rlike(_DOTTED_QUAD)
     in_range = (a <= 255) & (b <= 255) & (cc <= 255) & (d <= 255)
-    return F.when(shaped & in_range, number).cast("bigint")
+    return F.when(c.rlike(_DOTTED_QUAD) & in_range, number).cast("bigint")
 
 
 def is_ipv4(text: Column | str) -> Column:

@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WALL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_WALL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# 1-based start and length of year, month, day, hour, minute and second in that shape.
+_FIELDS = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +23,7 @@ def _col(c: Column | str) -> Column:
 def parse_wall_time(text: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; other forms and impossible dates give null."""
     c = _col(text)
-    parts = [F.regexp_extract(c, _WALL_TIME, i).cast("int") for i in range(1, 7)]
+    parts = [F.substring(c, pos, length).try_cast("int") for pos, length in _FIELDS]
     made = F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)"))
     return F.when(c.rlike(_WALL_TIME), made)
 

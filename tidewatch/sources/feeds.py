@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.ip import is_ipv4
 from tidewatch.functions.text import strip_space, whole_number
 from tidewatch.functions.times import parse_wall_time
+from tidewatch.sources.tables import spread
 from tidewatch.schemas import (ALERT_RECORD_KEYS, SENSOR_RECORD_KEYS, SENSOR_SUCCESS_DESC,
                                WEAK_PASSWORD_NAME, ddl_field)
 
@@ -38,24 +39,54 @@ def _ends_as_object(text: Column) -> Column:
     return F.substring(text, -64, 64).rlike(r"\}\s*\z")
 
 
-def _is_json_object(element: Column, parsed: Column) -> Column:
-    return F.coalesce(element.startswith("{") & parsed[_CORRUPT].isNull(), F.lit(False))
-
-
 def _variant_is_number(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).rlike(_NUMERIC_TYPE), F.lit(False))
 
 
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows where ``condition`` holds, evaluating it above the parse.
+
+    A plain filter on a parsed column is pushed below the projection that
+    parses (and below the spreading exchange), so the parser would run
+    twice, once in the scan task.  Filtering on a generated column keeps
+    the filter where it is written.
+    """
+    marker = F.explode_outer(F.when(condition, F.array(F.lit(True))))
+    return df.select("*", marker.alias("_keep")).where(F.col("_keep")).drop("_keep")
+
+
+def _parsed_items(items: Column, record_ddl: str) -> Column:
+    """Each raw element text with its parse, computed once before the rows are generated."""
+    return F.transform(items, lambda e: F.struct(
+        e.alias("raw"), F.from_json(e, record_ddl, _JSON_OPTIONS).alias("rec")))
+
+
+def _explode_items(parsed_polls: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per element of a valid response, with ``position`` and ``is_object``."""
+    rows = parsed_polls.select(*keep, F.posexplode_outer("items").alias("position", "_item")) \
+        .where(F.col("position").isNotNull())
+    is_object = F.coalesce(F.col("_item.raw").startswith("{") & F.col(f"_item.rec.{_CORRUPT}").isNull(),
+                           F.lit(False))
+    return rows.select(*keep, F.col("position").cast("int").alias("position"), is_object.alias("is_object"),
+                       F.col("_item.rec").alias("_record"))
+
+
+def _response_rejects(parsed: DataFrame) -> DataFrame:
+    bad = rows_where(parsed, F.col("response_error").isNotNull())
+    return bad.select("poll_id", F.lit("response").alias("kind"),
+                      F.lit(None).cast("int").alias("record_position"), F.col("response_error").alias("reason"))
+
+
 # --------------------------------------------------------------------------- alerts
 
 def parse_alert_polls(polls: DataFrame) -> DataFrame:
-    """One row per poll with ``items`` (raw record texts) and ``response_error`` (null when valid).
+    """One row per poll with ``items`` (parsed elements) and ``response_error`` (null when valid).
 
     A response is valid when it is a complete JSON object whose ``code`` is
     the number 0 and whose ``data.data`` is an array.
     """
     env = F.from_json("response", _ALERT_ENVELOPE, _JSON_OPTIONS)
-    parsed = polls.withColumn("_env", env)
+    parsed = spread(polls).withColumn("_env", env)
     code = F.col("_env.code")
     code_is_zero = _variant_is_number(code) & (F.try_variant_get(code, "$", "double") == 0)
     items = F.col("_env.data.data")
@@ -68,26 +99,17 @@ def parse_alert_polls(polls: DataFrame) -> DataFrame:
     )
     return parsed.select(
         *[c for c in polls.columns if c != "response"],
-        F.when(error.isNull(), items).alias("items"),
+        F.when(error.isNull(), _parsed_items(items, _ALERT_RECORD)).alias("items"),
         error.alias("response_error"),
     )
 
 
-def _alert_elements(parsed_polls: DataFrame) -> DataFrame:
-    cols = [c for c in parsed_polls.columns if c not in ("items", "response_error")]
-    exploded = parsed_polls.where(F.col("response_error").isNull()).select(
-        *cols, F.posexplode("items").alias("position", "_element"))
-    return exploded.withColumn("_record", F.from_json("_element", _ALERT_RECORD, _JSON_OPTIONS))
-
-
 def alert_records_with_status(parsed_polls: DataFrame) -> DataFrame:
     """Every element of every valid response, typed, with ``is_object``."""
-    elements = _alert_elements(parsed_polls)
     keep = [c for c in parsed_polls.columns if c not in ("items", "response_error")]
+    rows = _explode_items(parsed_polls, keep)
     fields = [F.col("_record").getField(k).alias(name) for k, name in ALERT_RECORD_KEYS]
-    out = elements.select(
-        *keep, F.col("position").cast("int").alias("position"),
-        _is_json_object(F.col("_element"), F.col("_record")).alias("is_object"), *fields)
+    out = rows.select(*keep, "position", "is_object", *fields)
     return out.withColumn("event_time", parse_wall_time("receipt_text"))
 
 
@@ -120,9 +142,6 @@ def alert_envelope_rejects(polls: DataFrame) -> DataFrame:
 
 def alert_rejects_of(parsed: DataFrame) -> DataFrame:
     """Rejects of already parsed alert polls (see ``alert_envelope_rejects``)."""
-    bad_responses = parsed.where(F.col("response_error").isNotNull()).select(
-        "poll_id", F.lit("response").alias("kind"), F.lit(None).cast("int").alias("record_position"),
-        F.col("response_error").alias("reason"))
     recs = alert_records_with_status(parsed)
     reason = (
         F.when(~F.col("is_object"), F.lit("element is not a JSON object"))
@@ -133,7 +152,7 @@ def alert_rejects_of(parsed: DataFrame) -> DataFrame:
     bad_records = recs.select("poll_id", F.lit("record").alias("kind"),
                               F.col("position").alias("record_position"), reason.alias("reason")) \
         .where(F.col("reason").isNotNull())
-    return bad_responses.unionByName(bad_records)
+    return _response_rejects(parsed).unionByName(bad_records)
 
 
 # --------------------------------------------------------------------------- sensor
@@ -141,7 +160,7 @@ def alert_rejects_of(parsed: DataFrame) -> DataFrame:
 def parse_sensor_polls(polls: DataFrame) -> DataFrame:
     """One row per sensor poll with ``items``, ``matchnum`` and ``response_error``."""
     env = F.from_json("response", _SENSOR_ENVELOPE, _JSON_OPTIONS)
-    parsed = polls.withColumn("_env", env)
+    parsed = spread(polls).withColumn("_env", env)
     items = F.col("_env.list")
     desc = F.col("_env.desc")
     error = (
@@ -158,7 +177,7 @@ def parse_sensor_polls(polls: DataFrame) -> DataFrame:
                       F.try_variant_get(matchnum_v, "$", "bigint"))
     return parsed.select(
         *[c for c in polls.columns if c != "response"],
-        F.when(error.isNull(), items).alias("items"),
+        F.when(error.isNull(), _parsed_items(items, _SENSOR_RECORD)).alias("items"),
         matchnum.alias("matchnum"),
         error.alias("response_error"),
     )
@@ -174,13 +193,9 @@ def _sensor_id(v: Column) -> Column:
 
 def sensor_records_with_status(parsed_polls: DataFrame) -> DataFrame:
     keep = [c for c in parsed_polls.columns if c not in ("items", "response_error", "matchnum")]
-    exploded = parsed_polls.where(F.col("response_error").isNull()).select(
-        *keep, F.posexplode("items").alias("position", "_element"))
-    rec = F.from_json("_element", _SENSOR_RECORD, _JSON_OPTIONS)
-    with_rec = exploded.withColumn("_record", rec)
-    out = with_rec.select(
-        *keep, F.col("position").cast("int").alias("position"),
-        _is_json_object(F.col("_element"), F.col("_record")).alias("is_object"),
+    rows = _explode_items(parsed_polls, keep)
+    out = rows.select(
+        *keep, "position", "is_object",
         _sensor_id(F.col("_record.id")).alias("id"),
         F.col("_record.id").isNull().alias("id_missing"),
         *[F.col("_record").getField(k).alias(k) for k in SENSOR_RECORD_KEYS],
@@ -207,9 +222,6 @@ def sensor_rejects(polls: DataFrame) -> DataFrame:
 
 def sensor_rejects_of(parsed: DataFrame) -> DataFrame:
     """Rejects of already parsed sensor polls (see ``sensor_rejects``)."""
-    bad_responses = parsed.where(F.col("response_error").isNotNull()).select(
-        "poll_id", F.lit("response").alias("kind"), F.lit(None).cast("int").alias("record_position"),
-        F.col("response_error").alias("reason"))
     recs = sensor_records_with_status(parsed)
     reason = (
         F.when(~F.col("is_object"), F.lit("element is not a JSON object"))
@@ -219,19 +231,20 @@ def sensor_rejects_of(parsed: DataFrame) -> DataFrame:
     bad_records = recs.select("poll_id", F.lit("record").alias("kind"),
                               F.col("position").alias("record_position"), reason.alias("reason")) \
         .where(F.col("reason").isNotNull())
-    return bad_responses.unionByName(bad_records)
+    return _response_rejects(parsed).unionByName(bad_records)
 
 
 def sensor_event_count(polls: DataFrame, look_back_minutes: int = 5) -> DataFrame:
     """Per valid sensor poll: records delivered, those inside the look-back, and the reported count."""
-    parsed = parse_sensor_polls(polls).where(F.col("response_error").isNull())
-    recs = sensor_records_with_status(parsed).where("is_object")
+    parsed = parse_sensor_polls(polls)
+    recs = sensor_records_with_status(parsed)
     start = F.col("polled_at") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(look_back_minutes)))
     inside = (F.col("event_time") > start) & (F.col("event_time") < F.col("polled_at"))
     per_poll = recs.groupBy("poll_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.coalesce(inside, F.lit(False))).alias("in_window"))
-    return parsed.select("poll_id", "matchnum").join(per_poll, "poll_id", "left").select(
+        F.count_if(F.col("is_object")).alias("records"),
+        F.count_if(F.col("is_object") & F.coalesce(inside, F.lit(False))).alias("in_window"))
+    valid = rows_where(parsed.select("poll_id", "matchnum", "response_error"), F.col("response_error").isNull())
+    return valid.join(per_poll, "poll_id", "left").select(
         "poll_id", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("in_window", F.lit(0)).cast("bigint").alias("in_window"), "matchnum")
 

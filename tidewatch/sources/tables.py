@@ -30,3 +30,16 @@ def stream_source(base_dir: str, name: str) -> str:
     """
     path = table_path(base_dir, name)
     return path[:-1] + "[" + path[-1] + "]"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a narrow input over the cluster's cores before heavy per-row work.
+
+    Landed poll responses and pages are few rows of large text; a small
+    file is one Parquet row group and so one task.  Large inputs already
+    have at least as many splits as cores and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
