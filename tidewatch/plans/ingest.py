@@ -16,6 +16,7 @@ from tidewatch.operators.reports import live_log_lines
 from tidewatch.operators.sensor import split_sensor
 from tidewatch.operators.traffic import store_requests
 from tidewatch.plans.store import Store, append_new
+from tidewatch.session import shared_dir
 from tidewatch.sources.feeds import (alert_records_with_status, alert_rejects_of, parse_alert_polls,
                                      parse_sensor_polls, read_http_audit, sensor_records_with_status,
                                      sensor_rejects_of)
@@ -52,13 +53,14 @@ def ingest_alert_batch(spark: SparkSession, polls: DataFrame, store: Store,
             requests = store_requests(attackers, read_http_audit(audit))
             stored = store.read(spark, "http_logs")
             fresh = requests if stored is None else requests.join(stored.select("event_id"), "event_id", "left_anti")
-            fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                append_new(spark, store, "http_logs", fresh, ["event_id"])
-                if live_log_dir:
-                    write_live_logs(live_lines_of(fresh), live_log_dir)
-            finally:
-                fresh.unpersist()
+            # Written to the shared checkpoint folder once: the table append
+            # and the live logs must see the same new rows, and a cached plan
+            # over the HTTP log table would be recomputed after the append.
+            shared_dir(spark)
+            fresh = fresh.checkpoint(eager=True)
+            append_new(spark, store, "http_logs", fresh, ["event_id"])
+            if live_log_dir:
+                write_live_logs(live_lines_of(fresh), live_log_dir)
     finally:
         parsed.unpersist()
 
