@@ -48,11 +48,11 @@ def export_totals(requests: DataFrame, as_of, hours: int) -> DataFrame:
     )
 
 
-def attacker_log_lines(requests: DataFrame, as_of, hours: int) -> DataFrame:
+def attacker_log_lines(requests: DataFrame, as_of, hours: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Access-log line of every stored request in the window, with its source."""
     rows = in_time_window(requests, as_of, hours)
     line = stored_log_line("dst_ip", "event_time", "method", "url", "status", "body")
-    return rows.select("src_ip", "event_id", line.alias("line"))
+    return rows.select("src_ip", "event_id", line.alias("line"), *keep)
 
 
 def live_log_lines(requests: DataFrame) -> DataFrame:
