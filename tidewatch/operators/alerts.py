@@ -134,3 +134,14 @@ def ipv4_numbers(texts: DataFrame, *cols: str) -> DataFrame:
 
 __all__ = ["ATTACK_COLUMNS", "WEAK_COLUMNS", "batch_attackers", "drop_seen_events",
            "first_deliveries", "flag_internal_sources", "ipv4_numbers", "split_alerts"]
+
+
+# Reference SQL (DuckDB dialect, landed tables as views): the IPv4 number by octet.
+IPV4_NUMBERS_SQL = r"""
+SELECT ip, CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+                 AND TRY_CAST(split_part(ip, '.', 1) AS BIGINT) <= 255 AND TRY_CAST(split_part(ip, '.', 2) AS BIGINT) <= 255
+                 AND TRY_CAST(split_part(ip, '.', 3) AS BIGINT) <= 255 AND TRY_CAST(split_part(ip, '.', 4) AS BIGINT) <= 255
+            THEN ((TRY_CAST(split_part(ip, '.', 1) AS BIGINT) * 256 + TRY_CAST(split_part(ip, '.', 2) AS BIGINT)) * 256
+                  + TRY_CAST(split_part(ip, '.', 3) AS BIGINT)) * 256 + TRY_CAST(split_part(ip, '.', 4) AS BIGINT) END AS ip_number
+FROM (SELECT src_ip AS ip FROM http_audit UNION SELECT dst_ip FROM http_audit) WHERE ip IS NOT NULL
+"""

@@ -96,3 +96,27 @@ def store_requests(attackers: DataFrame, audit_typed: DataFrame) -> DataFrame:
         "event_time", "poll_id", "polled_at", "audit_seq", "uri",
         F.col("receipt_time").alias("receipt_text"), F.col("response_code").alias("response_text"),
     )
+
+
+# Reference SQL (DuckDB dialect, landed tables as views) for the audit filters.
+_WS = r"[\s\pZ\x{85}\x{0B}]"
+
+FILTER_HTTP_METHODS_SQL = rf"""
+SELECT audit_seq, method,
+       CASE WHEN method = 'POST' THEN coalesce(regexp_replace(body, '^{_WS}+|{_WS}+$', '', 'g'), '') ELSE '' END AS body
+FROM http_audit WHERE method IN ('GET', 'HEAD', 'POST')
+"""
+
+REQUEST_URL_AND_BODY_SQL = rf"""
+SELECT audit_seq, coalesce(dst_ip, '') || ':' || coalesce(dst_port, '') || coalesce(uri, '') AS url,
+       coalesce(regexp_replace(body, '^{_WS}+|{_WS}+$', '', 'g'), '') AS clean_body
+FROM http_audit
+"""
+
+FILTER_HTTP_AUDIT_SQL = """
+SELECT audit_seq, event_id, src_ip, method, t AS event_time FROM (
+  SELECT *, CASE WHEN regexp_full_match(receipt_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(receipt_time, '%Y-%m-%d %H:%M:%S') END AS t
+  FROM http_audit)
+WHERE direction = '10' AND t > TIMESTAMP '2026-03-30 00:00:00' AND t < TIMESTAMP '2026-03-31 00:00:00'
+"""

@@ -287,3 +287,28 @@ __all__ = [
     "read_alert_records", "read_http_audit", "read_sensor_events", "sensor_event_count",
     "sensor_rejects", "strip_space",
 ]
+
+
+# Reference SQL (DuckDB dialect, landed tables as views) for the flow-audit checks.
+_DUCK_WS = r"[\s\pZ\x{85}\x{0B}]"
+_DUCK_QUAD = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
+
+
+def _duck_valid_ipv4(col: str) -> str:
+    octets = " AND ".join(f"TRY_CAST(split_part({col}, '.', {i}) AS INTEGER) <= 255" for i in range(1, 5))
+    return f"coalesce(regexp_full_match({col}, '{_DUCK_QUAD}') AND {octets}, false)"
+
+
+AUDIT_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT audit_seq,
+         NOT coalesce(regexp_full_match(receipt_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                      AND try_strptime(receipt_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS bad_time,
+         NOT {_duck_valid_ipv4('src_ip')} AS bad_src,
+         NOT {_duck_valid_ipv4('dst_ip')} AS bad_dst,
+         NOT coalesce(regexp_full_match(regexp_replace(response_code, '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g'), '[+-]?[0-9]+')
+                      AND TRY_CAST(regexp_replace(response_code, '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g') AS INTEGER) IS NOT NULL,
+                      false) AS bad_status
+  FROM http_audit)
+WHERE bad_time OR bad_src OR bad_dst OR bad_status
+"""

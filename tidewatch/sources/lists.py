@@ -61,3 +61,43 @@ def allowlist_rejects(lines: DataFrame) -> DataFrame:
 def read_blocklist(lines: DataFrame) -> DataFrame:
     """Distinct non-blank stripped lines of a published bad-address file, unvalidated."""
     return lines.select(strip_space("line").alias("ip")).where(F.col("ip") != "").distinct()
+
+
+# Reference SQL (DuckDB dialect, landed tables as views) for the list readers.
+_WS = r"[\s\pZ\x{85}\x{0B}]"
+
+READ_BLOCKLIST_SQL = rf"""
+SELECT DISTINCT ip FROM (
+  SELECT regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS ip FROM blocklist_lines)
+WHERE ip <> ''
+"""
+
+_ALLOWLIST_PARTS_SQL = rf"""
+WITH stripped AS (
+  SELECT regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS entry, list_name FROM allowlist_lines),
+kept AS (SELECT * FROM stripped WHERE entry <> '' AND NOT starts_with(entry, '#')),
+parts AS (
+  SELECT entry, list_name,
+         CASE WHEN regexp_full_match(entry, '[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}(/[0-9]{{1,2}})?')
+              THEN TRY_CAST(split_part(split_part(entry, '/', 1), '.', 1) AS BIGINT) END AS a,
+         CASE WHEN regexp_full_match(entry, '[0-9.]+(/[0-9]{{1,2}})?') THEN TRY_CAST(split_part(split_part(entry, '/', 1), '.', 2) AS BIGINT) END AS b,
+         CASE WHEN regexp_full_match(entry, '[0-9.]+(/[0-9]{{1,2}})?') THEN TRY_CAST(split_part(split_part(entry, '/', 1), '.', 3) AS BIGINT) END AS c,
+         CASE WHEN regexp_full_match(entry, '[0-9.]+(/[0-9]{{1,2}})?') THEN TRY_CAST(split_part(split_part(entry, '/', 1), '.', 4) AS BIGINT) END AS d,
+         CASE WHEN contains(entry, '/') THEN TRY_CAST(split_part(entry, '/', 2) AS INTEGER) ELSE 32 END AS prefix_len
+  FROM kept),
+judged AS (
+  SELECT *, a * 16777216 + b * 65536 + c * 256 + d AS network,
+         a IS NOT NULL AND a <= 255 AND b <= 255 AND c <= 255 AND d <= 255 AND prefix_len <= 32
+           AND (a * 16777216 + b * 65536 + c * 256 + d) % (1::BIGINT << greatest(0, 32 - prefix_len)) = 0 AS valid
+  FROM parts)
+"""
+
+LOAD_ALLOWLIST_SQL = _ALLOWLIST_PARTS_SQL + """
+SELECT entry, min(list_name) AS description, any_value(network) AS network, any_value(prefix_len) AS prefix_len
+FROM judged WHERE valid GROUP BY entry
+"""
+
+ALLOWLIST_REJECTS_SQL = _ALLOWLIST_PARTS_SQL + """
+SELECT entry, list_sort(list_distinct(list(list_name))) AS list_names, 'not a valid address or network' AS reason
+FROM judged WHERE valid IS NOT TRUE GROUP BY entry
+"""

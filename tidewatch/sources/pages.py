@@ -64,3 +64,22 @@ def latest_site_titles(titles: DataFrame) -> DataFrame:
 
 def latest_whois_records(whois: DataFrame) -> DataFrame:
     return latest_value(whois, "domain", "whois_text")
+
+
+# Reference SQL (DuckDB dialect, landed tables as views) for the latest lookups.
+LATEST_REVERSE_PAGES_SQL = """
+SELECT ip, arg_max(page_id, (fetched_at, page_id)) AS page_id, max(fetched_at) AS fetched_at
+FROM reverse_ip_pages WHERE html IS NOT NULL GROUP BY ip
+"""
+
+LATEST_SITE_TITLES_SQL = """
+SELECT domain, title FROM (
+  SELECT domain, title, row_number() OVER (PARTITION BY domain ORDER BY fetched_at DESC, title ASC) AS rn
+  FROM site_titles WHERE title IS NOT NULL) WHERE rn = 1
+"""
+
+LATEST_WHOIS_RECORDS_SQL = """
+SELECT domain, whois_text FROM (
+  SELECT domain, whois_text, row_number() OVER (PARTITION BY domain ORDER BY fetched_at DESC, whois_text ASC) AS rn
+  FROM whois_records WHERE whois_text IS NOT NULL) WHERE rn = 1
+"""
