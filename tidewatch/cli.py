@@ -19,7 +19,6 @@ import argparse
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from tidewatch.operators import reports as R
 from tidewatch.operators.allowlist import outside_allowlist

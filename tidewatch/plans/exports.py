@@ -23,5 +23,6 @@ def write_per_source(lines: DataFrame, order_cols: list[str], out_dir: str) -> N
     Range partitioning on ``(src_ip, order)`` splits a busy address over
     several part files whose names keep the order.
     """
-    (lines.repartitionByRange("src_ip", *order_cols).sortWithinPartitions("src_ip", *order_cols)
+    writers = lines.sparkSession.sparkContext.defaultParallelism
+    (lines.repartitionByRange(writers, "src_ip", *order_cols).sortWithinPartitions("src_ip", *order_cols)
      .select("src_ip", "line").write.mode("overwrite").partitionBy("src_ip").text(out_dir))

@@ -74,8 +74,13 @@ def write_live_logs(lines: DataFrame, out_dir: str) -> None:
 
     Range partitioning on ``(poll, address, order)`` splits a busy
     attacker's lines over several ordered part files instead of one task.
+    The partition count is the cluster's cores, not left to adaptive
+    coalescing: the cost is one file per output, so writers must run in
+    parallel even when the rows are few.
     """
-    (lines.repartitionByRange("poll_id", "src_ip", "_order").sortWithinPartitions("poll_id", "src_ip", "_order")
+    writers = lines.sparkSession.sparkContext.defaultParallelism
+    (lines.repartitionByRange(writers, "poll_id", "src_ip", "_order")
+     .sortWithinPartitions("poll_id", "src_ip", "_order")
      .select("poll_id", "src_ip", "line")
      .write.mode("append").partitionBy("poll_id", "src_ip").text(out_dir))
 

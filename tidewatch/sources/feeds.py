@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.ip import is_ipv4
-from tidewatch.functions.text import strip_space, whole_number
+from tidewatch.functions.text import whole_number
 from tidewatch.functions.times import parse_wall_time
 from tidewatch.sources.tables import spread
 from tidewatch.schemas import (ALERT_RECORD_KEYS, SENSOR_RECORD_KEYS, SENSOR_SUCCESS_DESC,
@@ -282,13 +282,6 @@ def audit_rejects(audit: DataFrame) -> DataFrame:
     return flags.where("bad_time OR bad_src OR bad_dst OR bad_status")
 
 
-__all__ = [
-    "alert_envelope_rejects", "audit_rejects", "parse_alert_polls", "parse_sensor_polls",
-    "read_alert_records", "read_http_audit", "read_sensor_events", "sensor_event_count",
-    "sensor_rejects", "strip_space",
-]
-
-
 # Reference SQL (DuckDB dialect, landed tables as views) for the flow-audit checks.
 _DUCK_WS = r"[\s\pZ\x{85}\x{0B}]"
 _DUCK_QUAD = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
