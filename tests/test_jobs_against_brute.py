@@ -127,6 +127,12 @@ def test_approx_attacker_count(spark, base):
     assert set(got) == set(exact)
     for d, ips in exact.items():
         assert abs(got[d] - len(ips)) <= 0.05 * len(ips)
+    alerts = {}
+    for a in attacks.values():
+        if a["event_time"] is not None:
+            alerts[a["event_time"].date()] = alerts.get(a["event_time"].date(), 0) + 1
+    per_day = {r["event_date"]: (r["sources"], r["alerts"]) for r in jobs.attack_sources_per_day(spark, base).collect()}
+    assert per_day == {d: (len(ips), alerts[d]) for d, ips in exact.items()}
 
 
 def test_sensor_ingest(spark, base):

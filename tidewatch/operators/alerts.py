@@ -30,18 +30,14 @@ def _poll_key() -> Column:
     return F.struct("polled_at", "poll_id")
 
 
-def split_alerts(records: DataFrame, prior_weak: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Attack alerts and weak-password findings, each event ID stored once.
+def alert_decisions(records: DataFrame, prior_weak: DataFrame | None = None) -> DataFrame:
+    """One row per event ID with its first attack delivery ``a``, its first
+    weak-password delivery ``w`` and the poll ``w_poll`` of its first
+    weak-password finding (stored earlier or in these records).
 
     ``records`` are alert records in any order with ``polled_at``,
     ``poll_id`` and ``position``.  ``prior_weak`` holds already stored
-    findings (``event_id, polled_at, poll_id``) from earlier polls.
-
-    An attack is the first attack-routed delivery of its event ID, skipped
-    when the ID was a weak-password finding of a strictly earlier poll: the
-    first attack delivery either precedes every weak delivery's poll (and
-    wins) or no later attack delivery can win either, so one aggregation per
-    event ID decides both tables.
+    findings (``event_id, polled_at, poll_id``).
     """
     lon, lat, addr, _ = geo_default()
     routed = route_alerts(records).where(has_event_id() & F.col("route").isin(ATTACK, WEAK_CREDENTIAL))
@@ -57,16 +53,34 @@ def split_alerts(records: DataFrame, prior_weak: DataFrame | None = None) -> tup
     attack_row = F.struct(*_ORDER, "src_ip", "dst_ip", "longitude", "latitude", "geo_address",
                           "event_time", "alert_type")
     weak_row = F.struct(*_ORDER, "src_ip", "dst_ip", "service", "user_name", "password", "event_time")
-    per_id = routed.groupBy("event_id").agg(
+    return routed.groupBy("event_id").agg(
         F.min(F.when(is_attack, attack_row)).alias("a"),
         F.min(F.when(is_weak | (F.col("route") == _PRIOR), _poll_key())).alias("w_poll"),
         F.min(F.when(is_weak, weak_row)).alias("w"),
     )
+
+
+def attacks_of(decisions: DataFrame) -> DataFrame:
+    """Stored attacks: the first attack delivery, unless the ID was a finding of a strictly earlier poll.
+
+    The first attack delivery either precedes every finding's poll (and
+    wins) or no later attack delivery can win either, so the one
+    aggregation of ``alert_decisions`` decides it.
+    """
     a_poll = F.struct(F.col("a.polled_at").alias("polled_at"), F.col("a.poll_id").alias("poll_id"))
-    attacks = per_id.where(F.col("a").isNotNull() & (F.col("w_poll").isNull() | (a_poll <= F.col("w_poll")))) \
-        .select("event_id", "a.*")
-    weak = per_id.where(F.col("w").isNotNull()).select("event_id", "w.*")
-    return attacks, weak
+    keep = F.col("a").isNotNull() & (F.col("w_poll").isNull() | (a_poll <= F.col("w_poll")))
+    return decisions.where(keep).select("event_id", "a.*")
+
+
+def weak_of(decisions: DataFrame) -> DataFrame:
+    """Stored weak-password findings: the first weak-password delivery of each ID."""
+    return decisions.where(F.col("w").isNotNull()).select("event_id", "w.*")
+
+
+def split_alerts(records: DataFrame, prior_weak: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Attack alerts and weak-password findings, each event ID stored once."""
+    decisions = alert_decisions(records, prior_weak)
+    return attacks_of(decisions), weak_of(decisions)
 
 
 def attack_rows(attacks: DataFrame) -> DataFrame:

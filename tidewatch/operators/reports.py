@@ -76,3 +76,15 @@ def approx_attacker_count(attacks: DataFrame, relative_sd: float = 0.01) -> Data
     dated = attacks.where(F.col("event_time").isNotNull()).withColumn("event_date", F.to_date("event_time"))
     return dated.groupBy("event_date").agg(
         F.approx_count_distinct("src_ip", relative_sd).cast("double").alias("sources"))
+
+
+def attack_sources_per_day(attacks: DataFrame) -> DataFrame:
+    """Per event date, the exact number of distinct attacker addresses and of stored alerts.
+
+    Grouped on ``(date, address)`` first, so a busy address collapses to one
+    partial row per task before the per-date count.
+    """
+    dated = attacks.where(F.col("event_time").isNotNull()).withColumn("event_date", F.to_date("event_time"))
+    per_source = dated.groupBy("event_date", "src_ip").agg(F.count(F.lit(1)).alias("alerts"))
+    return per_source.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("sources"), F.sum("alerts").cast("bigint").alias("alerts"))

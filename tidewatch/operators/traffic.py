@@ -65,7 +65,9 @@ def attacker_traffic(attackers: DataFrame, audit_typed: DataFrame, audit_cols: t
     rows = audit_typed.where((F.col("direction") == ATTACKER_FLOW_DIRECTION) & F.col("event_time").isNotNull()) \
         .select("audit_seq", "src_ip", "event_id", "event_time", *audit_cols) \
         .withColumn("_hour", _hour(F.col("event_time")))
-    pairs = keyed_polls.join(rows, ["src_ip", "_hour"]) \
+    # The audit side streams and the few polls per (address, hour) are the
+    # buffered side, so a busy address never buffers its audit rows.
+    pairs = rows.join(keyed_polls, ["src_ip", "_hour"]) \
         .where((F.col("event_time") > F.col("_start")) & (F.col("event_time") < F.col("polled_at")))
     return pairs.select("poll_id", "polled_at", "audit_seq", "src_ip", "event_id", "event_time", *audit_cols)
 

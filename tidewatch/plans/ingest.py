@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators.alerts import batch_attackers, split_alerts
+from tidewatch.operators.alerts import alert_decisions, attacks_of, batch_attackers, weak_of
 from tidewatch.operators.reports import live_log_lines
 from tidewatch.operators.sensor import split_sensor
 from tidewatch.operators.traffic import store_requests
@@ -45,9 +45,10 @@ def ingest_alert_batch(spark: SparkSession, polls: DataFrame, store: Store,
         append_new(spark, store, "alert_rejects", alert_rejects_of(parsed), ["poll_id"])
         records = alert_records_with_status(parsed).where("is_object")
         prior_weak = _prior_weak(spark, store)
-        attacks, weak = split_alerts(records, prior_weak)
-        append_new(spark, store, "attack_alerts", attacks, ["event_id"])
-        append_new(spark, store, "weak_credentials", weak.withColumn("feed", F.lit(ALERT_FEED)), ["event_id"])
+        decisions = alert_decisions(records, prior_weak)
+        append_new(spark, store, "attack_alerts", attacks_of(decisions), ["event_id"])
+        append_new(spark, store, "weak_credentials", weak_of(decisions).withColumn("feed", F.lit(ALERT_FEED)),
+                   ["event_id"])
         if audit is not None:
             attackers = batch_attackers(records, prior_weak, keep=("polled_at", "look_back_hours"))
             requests = store_requests(attackers, read_http_audit(audit))

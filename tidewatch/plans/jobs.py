@@ -301,6 +301,10 @@ def approx_attacker_count(spark, base):
     return R.approx_attacker_count(stored_attacks(spark, base))
 
 
+def attack_sources_per_day(spark, base):
+    return R.attack_sources_per_day(stored_attacks(spark, base))
+
+
 def attacker_log_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
     return R.attacker_log_lines(stored_requests(spark, base), as_of, hours)
 
