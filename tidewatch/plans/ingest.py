@@ -15,7 +15,7 @@ from tidewatch.operators.alerts import alert_decisions, attacks_of, batch_attack
 from tidewatch.operators.reports import live_log_lines
 from tidewatch.operators.sensor import split_sensor
 from tidewatch.operators.traffic import store_requests
-from tidewatch.plans.store import Store, append_new
+from tidewatch.plans.store import Store, append, append_new, unseen
 from tidewatch.session import shared_dir
 from tidewatch.sources.feeds import (alert_records_with_status, alert_rejects_of, parse_alert_polls,
                                      parse_sensor_polls, read_http_audit, sensor_records_with_status,
@@ -32,13 +32,17 @@ def _prior_weak(spark: SparkSession, store: Store) -> DataFrame | None:
 
 
 def ingest_alert_batch(spark: SparkSession, polls: DataFrame, store: Store,
-                       audit: DataFrame | None = None, live_log_dir: str | None = None) -> None:
+                       audit: DataFrame | None = None, live_log_dir: str | None = None,
+                       horizon_days: int | None = None) -> None:
     """Route and store one batch of alert polls; optionally back-fill the attackers' requests.
 
     Order of appends: rejects, attack alerts, weak credentials, HTTP logs.
     Attack alerts go before weak credentials because an attack is checked
     against the findings of earlier polls only; with that order a replayed
     batch can never see its own findings as earlier ones.
+
+    ``horizon_days`` (off by default) bounds the stored event IDs compared
+    against; see ``append_new``.
     """
     parsed = parse_alert_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -46,20 +50,19 @@ def ingest_alert_batch(spark: SparkSession, polls: DataFrame, store: Store,
         records = alert_records_with_status(parsed).where("is_object")
         prior_weak = _prior_weak(spark, store)
         decisions = alert_decisions(records, prior_weak)
-        append_new(spark, store, "attack_alerts", attacks_of(decisions), ["event_id"])
-        append_new(spark, store, "weak_credentials", weak_of(decisions).withColumn("feed", F.lit(ALERT_FEED)),
-                   ["event_id"])
+        append_new(spark, store, "attack_alerts", attacks_of(decisions), ["event_id"], horizon_days)
+        findings = weak_of(decisions).withColumn("feed", F.lit(ALERT_FEED))
+        append_new(spark, store, "weak_credentials", findings, ["event_id"], horizon_days)
         if audit is not None:
             attackers = batch_attackers(records, prior_weak, keep=("polled_at", "look_back_hours"))
             requests = store_requests(attackers, read_http_audit(audit))
-            stored = store.read(spark, "http_logs")
-            fresh = requests if stored is None else requests.join(stored.select("event_id"), "event_id", "left_anti")
+            fresh = unseen(spark, store, "http_logs", requests, ["event_id"], horizon_days)
             # Written to the shared checkpoint folder once: the table append
             # and the live logs must see the same new rows, and a cached plan
             # over the HTTP log table would be recomputed after the append.
             shared_dir(spark)
             fresh = fresh.checkpoint(eager=True)
-            append_new(spark, store, "http_logs", fresh, ["event_id"])
+            append(store, "http_logs", fresh)
             if live_log_dir:
                 write_live_logs(live_lines_of(fresh), live_log_dir)
     finally:
@@ -86,14 +89,16 @@ def write_live_logs(lines: DataFrame, out_dir: str) -> None:
      .write.mode("append").partitionBy("poll_id", "src_ip").text(out_dir))
 
 
-def ingest_sensor_batch(spark: SparkSession, polls: DataFrame, store: Store, allowlist_lines: DataFrame) -> None:
+def ingest_sensor_batch(spark: SparkSession, polls: DataFrame, store: Store, allowlist_lines: DataFrame,
+                        horizon_days: int | None = None) -> None:
     """Route and store one batch of sensor polls against the current allowlist."""
     parsed = parse_sensor_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_new(spark, store, "sensor_rejects", sensor_rejects_of(parsed), ["poll_id"])
         events = sensor_records_with_status(parsed).where("is_object")
         attacks, weak = split_sensor(events, load_allowlist(allowlist_lines))
-        append_new(spark, store, "sensor_alerts", attacks, ["event_id"])
-        append_new(spark, store, "weak_credentials", weak.withColumn("feed", F.lit(SENSOR_FEED)), ["event_id"])
+        append_new(spark, store, "sensor_alerts", attacks, ["event_id"], horizon_days)
+        findings = weak.withColumn("feed", F.lit(SENSOR_FEED))
+        append_new(spark, store, "weak_credentials", findings, ["event_id"], horizon_days)
     finally:
         parsed.unpersist()
