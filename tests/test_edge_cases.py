@@ -53,7 +53,8 @@ def test_window_is_strict_and_zero_hours_keeps_all(spark):
              dt.datetime(2026, 3, 31), None]
     df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
     got = [r[0] for r in df.select(in_window("t", "2026-03-31 00:00:00", 24)).collect()]
-    assert got == [False, True, True, False, False]
+    assert got == [False, True, True, False, None]
+    assert df.where(in_window("t", "2026-03-31 00:00:00", 24)).count() == 2
     assert [r[0] for r in df.select(in_window("t", "2026-03-31 00:00:00", 0)).collect()] == [True] * 5
 
 

@@ -52,10 +52,12 @@ def in_window(ts: Column | str, as_of: str | dt.datetime, hours: int) -> Column:
     """True when ``ts`` lies strictly inside ``(as_of - hours, as_of)``.
 
     ``hours = 0`` means all history: every row passes, null times included.
-    A null time is outside any real window.
+    A null time gives null, which filters and ``count_if`` treat as outside.
+    The bare comparisons are kept (no ``coalesce``) so that they reach the
+    Parquet scan as pushed filters.
     """
     c = _col(ts)
     if not hours:
         return F.lit(True)
     start, end = window_bounds(as_of, hours)
-    return F.coalesce((c > start) & (c < end), F.lit(False))
+    return (c > start) & (c < end)

@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.lines import credential_line, live_log_line, stored_log_line
-from tidewatch.functions.times import in_window
+from tidewatch.functions.times import in_window, window_bounds
 
 
 def in_time_window(df: DataFrame, as_of, hours: int, col: str = "event_time") -> DataFrame:
-    """Rows strictly inside ``(as_of - hours, as_of)``; ``hours = 0`` keeps everything."""
-    return df.where(in_window(col, as_of, hours)) if hours else df
+    """Rows strictly inside ``(as_of - hours, as_of)``; ``hours = 0`` keeps everything.
+
+    On a stored table the matching ``event_date`` bounds are added too, so
+    only the partitions of the window's dates are listed and read.
+    """
+    if not hours:
+        return df
+    rows = df.where(in_window(col, as_of, hours))
+    if "event_date" in df.columns:
+        start, end = window_bounds(as_of, hours)
+        rows = rows.where((F.col("event_date") >= F.to_date(start)) & (F.col("event_date") <= F.to_date(end)))
+    return rows
 
 
 def distinct_sources(df: DataFrame, as_of, hours: int, out: str = "ip") -> DataFrame:

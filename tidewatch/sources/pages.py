@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Each <ul class="ResultListWrap"> ... </ul> element (the lists are not nested).
-_RESULT_LIST = r'(?is)<ul\s+class\s*=\s*"ResultListWrap"\s*>(.*?)</ul\s*>'
+_RESULT_LIST = r'(?is)<ul\b[^>]*?\sclass\s*=\s*"ResultListWrap"[^>]*>(.*?)</ul\s*>'
 # Each direct <li ...> ... </li> item of a list.
 _ITEM = r"(?is)<li\b[^>]*>.*?</li\s*>"
 _ITEM_CLASS = r'(?is)^<li\b[^>]*\bclass\s*=\s*"([^"]*)"'
