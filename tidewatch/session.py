@@ -37,22 +37,24 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stored tables and exports.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session
-    without that setting gets a fresh temporary folder of its own, which is
-    then recorded in the session so that later calls agree.
+    It is the cluster's ``spark.checkpoint.dir``, read from the session.
+    Only a local session without that setting gets a temporary folder of
+    its own (one per application), since nothing else can see it anyway.
     """
-    conf = spark.sparkContext.getConf()
-    path = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and tables")
-        path = tempfile.mkdtemp(prefix="tidewatch-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
+        path = _LOCAL_FALLBACK.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="tidewatch-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
     return path.rstrip("/")
 
 
