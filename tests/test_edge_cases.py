@@ -189,3 +189,9 @@ def test_enrichment_fallbacks_and_latest_values(spark):
 
 def test_audit_schema_is_declared(spark):
     assert [f.name for f in HTTP_AUDIT.fields][:3] == ["audit_seq", "event_id", "src_ip"]
+
+
+def test_from_epoch_round_trip(spark):
+    from tidewatch.functions.times import from_epoch
+    got = one_col(spark, [1772323200, 0, None], lambda c: from_epoch(c, 8), kind="bigint")
+    assert got == ["2026-03-01 08:00:00", "1970-01-01 08:00:00", None]

@@ -60,3 +60,17 @@ def test_ingest_then_reports(spark, root):
     assert sorted(read_lines(out)) == sorted(r.line for r in jobs.weak_credential_report_all_history(spark, base).collect())
     cli.main(["report", "credentials", "--store", store, "--out", out, *window])
     assert all(line.endswith(",pass : ******") for line in read_lines(out))
+
+
+def test_sql_over_the_store(spark, root):
+    from tidewatch.plans.ingest import ingest_alert_batch
+    from tidewatch.plans.sql import run_sql
+    from tidewatch.plans.store import Store
+    from tidewatch.sources.tables import read_landed
+
+    base = os.path.join(root, "sf0.001")
+    store = Store(tempfile.mkdtemp(prefix="sql-"))
+    ingest_alert_batch(spark, read_landed(spark, base, "alert_polls"), store)
+    ip = jobs.blocklist_all_history(spark, base).first().ip
+    got = run_sql(spark, store, "SELECT count(*) AS n FROM attack_alerts WHERE src_ip = :ip", {"ip": ip}).first().n
+    assert got == jobs.stored_attacks(spark, base).where(f"src_ip = '{ip}'").count()

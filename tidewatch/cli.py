@@ -5,6 +5,7 @@
     python -m tidewatch stream-alerts  --landing D --store S --checkpoint C [--audit A --live-logs L]
     python -m tidewatch stream-sensor  --landing D --allowlist A --store S --checkpoint C
     python -m tidewatch load-allowlist --lines A --out O
+    python -m tidewatch sql --store S --query "SELECT ... WHERE src_ip = :ip" --param ip=198.18.0.1
     python -m tidewatch report {blocklist,geo,logs,credentials,domains} --store S --out O
                                 [--hours H] [--as-of T] [--allowlist A] [--reveal]
                                 [--pages P --titles T --whois W]
@@ -25,6 +26,7 @@ from tidewatch.operators.allowlist import outside_allowlist
 from tidewatch.operators.enrichment import domain_report
 from tidewatch.plans import exports
 from tidewatch.plans.ingest import ingest_alert_batch, ingest_sensor_batch
+from tidewatch.plans.sql import run_sql
 from tidewatch.plans.store import Store
 from tidewatch.schemas import (ALERT_POLLS, ALLOWLIST_LINES, HTTP_AUDIT, REVERSE_IP_PAGES, SENSOR_POLLS,
                                SITE_TITLES, WHOIS_RECORDS)
@@ -92,6 +94,12 @@ def main(argv: list[str] | None = None) -> None:
         else:
             p.add_argument("--allowlist", required=True)
 
+    p = sub.add_parser("sql")
+    p.add_argument("--store", required=True)
+    p.add_argument("--query", required=True)
+    p.add_argument("--param", action="append", default=[], help="name=value, bound as :name")
+    p.add_argument("--limit", type=int, default=20, help="rows to print")
+
     p = sub.add_parser("load-allowlist")
     p.add_argument("--lines", required=True)
     p.add_argument("--out", required=True)
@@ -127,6 +135,9 @@ def main(argv: list[str] | None = None) -> None:
         lines = read_landed_path(spark, args.lines, ALLOWLIST_LINES)
         load_allowlist(lines).write.mode("overwrite").parquet(args.out.rstrip("/") + "/allowlist")
         allowlist_rejects(lines).write.mode("overwrite").parquet(args.out.rstrip("/") + "/allowlist_rejects")
+    elif args.command == "sql":
+        params = dict(p.split("=", 1) for p in args.param)
+        run_sql(spark, Store(args.store), args.query, params).show(args.limit, truncate=False)
     elif args.command == "report":
         totals = run_report(spark, args)
         if totals:

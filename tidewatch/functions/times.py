@@ -61,3 +61,15 @@ def in_window(ts: Column | str, as_of: str | dt.datetime, hours: int) -> Column:
         return F.lit(True)
     start, end = window_bounds(as_of, hours)
     return (c > start) & (c < end)
+
+
+def from_epoch(seconds: Column | str, utc_offset_hours: float) -> Column:
+    """Epoch seconds to a ``yyyy-MM-dd HH:mm:ss`` wall-clock text in a fixed UTC offset.
+
+    Computed as an interval added to the 1970-01-01 wall clock, so the
+    session time zone plays no part.
+    """
+    shifted = _col(seconds).cast("bigint") + F.lit(int(round(utc_offset_hours * 3600)))
+    epoch_wall = ntz_literal("1970-01-01 00:00:00")
+    wall = epoch_wall + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), shifted.cast("decimal(18,6)"))
+    return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
