@@ -28,6 +28,16 @@ def test_ingest_then_reports(spark, root):
               "--allowlist", table_path(base, "allowlist_lines")])
     window = ["--as-of", jobs.REPORT_AS_OF, "--hours", "0"]
 
+    live = {}
+    ordered = jobs.stored_requests(spark, base).orderBy("polled_at", "poll_id", "audit_seq").collect()
+    live_lines = {r.event_id: r.line for r in jobs.live_log_report(spark, base).collect()}
+    for r in ordered:
+        live.setdefault((r.poll_id, r.src_ip), []).append(live_lines[r.event_id])
+    for (poll, ip), want in live.items():
+        folder = os.path.join(work, "live", f"poll_id={poll}", f"src_ip={ip}")
+        text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(os.path.join(folder, "part-*"))))
+        assert text == "".join(x + "\n" for x in want)
+
     out = os.path.join(work, "banip")
     cli.main(["report", "blocklist", "--store", store, "--out", out, *window])
     assert sorted(read_lines(out)) == sorted(r.ip for r in jobs.blocklist_all_history(spark, base).collect())

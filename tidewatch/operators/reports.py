@@ -68,7 +68,8 @@ def attacker_log_lines(requests: DataFrame, as_of, hours: int, keep: tuple[str,
 def live_log_lines(requests: DataFrame) -> DataFrame:
     """Raw access-log line of every stored request, with the poll that stored it."""
     line = live_log_line("dst_ip", "receipt_text", "method", "uri", "response_text", "body")
-    return requests.select("poll_id", "src_ip", "event_id", line.alias("line"))
+    extra = ["_order"] if "_order" in requests.columns else []
+    return requests.select("poll_id", "src_ip", "event_id", line.alias("line"), *extra)
 
 
 def weak_credential_lines(findings: DataFrame, as_of, hours: int, reveal: bool = False) -> DataFrame:

@@ -70,7 +70,9 @@ def ingest_alert_batch(spark: SparkSession, polls: DataFrame, store: Store,
 
 
 def live_lines_of(requests: DataFrame) -> DataFrame:
-    return live_log_lines(requests).withColumn("_order", F.struct("poll_id", "event_id"))
+    """Live access-log lines with their arrival order (poll, then audit sequence)."""
+    lines = live_log_lines(requests.withColumn("_order", F.struct("polled_at", "poll_id", "audit_seq")))
+    return lines
 
 
 def write_live_logs(lines: DataFrame, out_dir: str) -> None:
