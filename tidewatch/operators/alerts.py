@@ -103,13 +103,23 @@ def batch_attackers(records: DataFrame, prior_weak: DataFrame | None = None,
         .select("event_id", "polled_at", "poll_id")
     if prior_weak is not None:
         weak_keys = weak_keys.unionByName(prior_weak.select("event_id", "polled_at", "poll_id"))
-    first_weak = weak_keys.groupBy("event_id").agg(F.min(_poll_key()).alias("w_poll"))
-    attacks = routed.where(F.col("route") == ATTACK)
-    checked = attacks.join(first_weak, "event_id", "left") \
+    first_weak = weak_keys.groupBy("event_id").agg(F.min(_poll_key()).alias("w_poll")) \
+        .withColumnRenamed("event_id", "_key")
+    attacks = routed.where(F.col("route") == ATTACK).withColumn("_key", spread_missing_key("event_id"))
+    checked = attacks.join(first_weak, "_key", "left") \
         .where(F.col("w_poll").isNull() | (_poll_key() <= F.col("w_poll")))
     return checked.select("poll_id", "src_ip", *keep).distinct()
 
 
+def spread_missing_key(col: str) -> Column:
+    """A join key that is the column, or for a null or empty value a per-delivery text that matches nothing.
+
+    Rows without a key would otherwise all meet in one shuffle partition.
+    """
+    filler = F.concat(F.lit("\u0000"), F.col("poll_id").cast("string"), F.lit("/"), F.col("position").cast("string"))
+    return F.when(F.col(col).isNotNull() & (F.col(col) != ""), F.col(col)).otherwise(filler)
+
+
 def first_deliveries(records: DataFrame) -> DataFrame:
     """First delivery of every non-empty event ID, with its number of deliveries."""
     cols = [c for c in records.columns if c not in _ORDER and c != "event_id"]

@@ -55,9 +55,17 @@ def outside_allowlist(df: DataFrame, entries: DataFrame, ip_col: str) -> DataFra
     return df.join(matched, ip_col, "left_anti")
 
 
-def flag_allowlisted(df: DataFrame, entries: DataFrame, ip_col: str) -> DataFrame:
-    """Adds ``allowlisted``: whether the address lies in some entry."""
-    matched = address_matches(df, ip_col, entries).select(ip_col).distinct() \
+def flag_allowlisted(df: DataFrame, entries: DataFrame, ip_col: str, row_key: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``allowlisted``: whether the address lies in some entry.
+
+    ``row_key`` columns, when given, spread rows without an address over
+    the shuffle instead of sending them all to one partition.
+    """
+    matched = address_matches(df, ip_col, entries).select(F.col(ip_col).alias("_key")).distinct() \
         .withColumn("allowlisted", F.lit(True))
-    return df.join(matched, ip_col, "left").withColumn(
+    key = F.col(ip_col)
+    if row_key:
+        filler = F.concat(F.lit("\u0000"), *[F.col(c).cast("string") for c in row_key])
+        key = F.when(key.isNotNull(), key).otherwise(filler)
+    return df.withColumn("_key", key).join(matched, "_key", "left").drop("_key").withColumn(
         "allowlisted", F.coalesce("allowlisted", F.lit(False)))
