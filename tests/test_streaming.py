@@ -76,10 +76,13 @@ def test_replaying_a_batch_adds_nothing(spark, root):
     store = Store(tempfile.mkdtemp(prefix="replay-"))
     polls = read_landed(spark, base, "alert_polls")
     audit = read_landed(spark, base, "http_audit")
-    ingest_alert_batch(spark, polls, store, audit=audit)
+    live = os.path.join(store.root, "live", "batch=0")
+    ingest_alert_batch(spark, polls, store, audit=audit, live_log_dir=live)
     counts = {t: store.read(spark, t).count() for t in ("attack_alerts", "weak_credentials", "http_logs", "alert_rejects")}
-    ingest_alert_batch(spark, polls, store, audit=audit)
+    lines = spark.read.text(live).count()
+    ingest_alert_batch(spark, polls, store, audit=audit, live_log_dir=live)
     assert counts == {t: store.read(spark, t).count() for t in counts}
+    assert spark.read.text(live).count() == lines > 0
 
 
 def test_sensor_stream_equals_batch(spark, root):

@@ -10,7 +10,14 @@ from tidewatch.plans import jobs
 from tidewatch.sources.tables import table_path
 
 
+def newest(folder):
+    """The current export: the newest run folder under the output folder."""
+    runs = sorted(name for name in os.listdir(folder) if not name.startswith((".", "_")))
+    return os.path.join(folder, runs[-1])
+
+
 def read_lines(folder):
+    folder = newest(folder)
     out = []
     for path in sorted(glob.glob(os.path.join(folder, "part-*"))):
         with open(path, encoding="utf-8") as fh:
@@ -47,7 +54,7 @@ def test_ingest_then_reports(spark, root):
     out = os.path.join(work, "geo")
     cli.main(["report", "geo", "--store", store, "--out", out, *window])
     got = []
-    for path in sorted(glob.glob(os.path.join(out, "part-*"))):
+    for path in sorted(glob.glob(os.path.join(newest(out), "part-*"))):
         with open(path, encoding="utf-8", newline="") as fh:
             got.extend(tuple(row) for row in csv.reader(fh))
     exp = [tuple(r) for r in jobs.geo_report_all_history(spark, base).collect()]
@@ -61,7 +68,7 @@ def test_ingest_then_reports(spark, root):
     for r in ordered:
         expected.setdefault(r.src_ip, []).append(lines[r.event_id])
     for ip, want in expected.items():
-        folder = os.path.join(out, f"src_ip={ip}")
+        folder = os.path.join(newest(out), f"src_ip={ip}")
         text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(os.path.join(folder, "part-*"))))
         assert text == "".join(x + "\n" for x in want)
 

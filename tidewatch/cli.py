@@ -11,7 +11,8 @@
                                 [--pages P --titles T --whois W]
 
 ``--hours 0`` means all history.  Reports read the stored tables; every
-export replaces the previous one.
+export is a new folder under ``--out`` named by its UTC start time, and the
+newest one is current.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -133,8 +134,10 @@ def main(argv: list[str] | None = None) -> None:
                             allowlist_source=args.allowlist, available_now=args.available_now).awaitTermination()
     elif args.command == "load-allowlist":
         lines = read_landed_path(spark, args.lines, ALLOWLIST_LINES)
-        load_allowlist(lines).write.mode("overwrite").parquet(args.out.rstrip("/") + "/allowlist")
-        allowlist_rejects(lines).write.mode("overwrite").parquet(args.out.rstrip("/") + "/allowlist_rejects")
+        target = exports.new_export_dir(args.out)
+        load_allowlist(lines).write.parquet(target + "/allowlist")
+        allowlist_rejects(lines).write.parquet(target + "/allowlist_rejects")
+        print(target)
     elif args.command == "sql":
         params = dict(p.split("=", 1) for p in args.param)
         run_sql(spark, Store(args.store), args.query, params).show(args.limit, truncate=False)

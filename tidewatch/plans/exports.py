@@ -1,28 +1,49 @@
-"""Report writers.  Each replaces its previous export."""
+"""Report writers.
+
+An export never deletes anything: each run writes a new folder under the
+given output folder, named by its UTC start time (plus a short unique
+suffix), so the newest folder is the current export and replaces the
+previous one for readers.  Each writer returns the folder it wrote.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame
 
 
-def write_lines(df: DataFrame, col: str, out_dir: str) -> None:
+def new_export_dir(out_dir: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{out_dir.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def write_lines(df: DataFrame, col: str, out_dir: str) -> str:
     """One text output of the given column, one value per line."""
-    df.select(col).write.mode("overwrite").text(out_dir)
+    target = new_export_dir(out_dir)
+    df.select(col).write.text(target)
+    return target
 
 
-def write_geo_csv(geo: DataFrame, out_dir: str) -> None:
+def write_geo_csv(geo: DataFrame, out_dir: str) -> str:
     """Four-column CSV without header: ip, longitude, latitude, geo_address."""
-    (geo.select("ip", "longitude", "latitude", "geo_address").write.mode("overwrite")
+    target = new_export_dir(out_dir)
+    (geo.select("ip", "longitude", "latitude", "geo_address").write
      .option("header", "false").option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").csv(out_dir))
+     .option("ignoreTrailingWhiteSpace", "false").csv(target))
+    return target
 
 
-def write_per_source(lines: DataFrame, order_cols: list[str], out_dir: str) -> None:
+def write_per_source(lines: DataFrame, order_cols: list[str], out_dir: str) -> str:
     """One text output per attacker address (``src_ip=<ip>/part-*``), lines in ingest order.
 
     Range partitioning on ``(src_ip, order)`` splits a busy address over
-    several part files whose names keep the order.
+    several part files whose names keep the order; the partition count is
+    the cluster's cores, so many small outputs are still written in parallel.
     """
+    target = new_export_dir(out_dir)
     writers = lines.sparkSession.sparkContext.defaultParallelism
     (lines.repartitionByRange(writers, "src_ip", *order_cols).sortWithinPartitions("src_ip", *order_cols)
-     .select("src_ip", "line").write.mode("overwrite").partitionBy("src_ip").text(out_dir))
+     .select("src_ip", "line").write.partitionBy("src_ip").text(target))
+    return target

@@ -15,8 +15,7 @@ from tidewatch.operators.alerts import alert_decisions, attacks_of, batch_attack
 from tidewatch.operators.reports import live_log_lines
 from tidewatch.operators.sensor import split_sensor
 from tidewatch.operators.traffic import store_requests
-from tidewatch.plans.store import Store, append, append_new, unseen
-from tidewatch.session import shared_dir
+from tidewatch.plans.store import Store, append_new, path_exists
 from tidewatch.sources.feeds import (alert_records_with_status, alert_rejects_of, parse_alert_polls,
                                      parse_sensor_polls, read_http_audit, sensor_records_with_status,
                                      sensor_rejects_of)
@@ -56,19 +55,32 @@ def ingest_alert_batch(spark: SparkSession, polls: DataFrame, store: Store,
         if audit is not None:
             attackers = batch_attackers(records, prior_weak, keep=("polled_at", "look_back_hours"))
             requests = store_requests(attackers, read_http_audit(audit))
-            fresh = unseen(spark, store, "http_logs", requests, ["event_id"], horizon_days)
-            # Written to the shared checkpoint folder once: the table append
-            # and the live logs must see the same new rows, and a cached plan
-            # over the HTTP log table would be recomputed after the append.
-            shared_dir(spark)
-            fresh = fresh.checkpoint(eager=True)
-            append(store, "http_logs", fresh)
+            append_new(spark, store, "http_logs", requests, ["event_id"], horizon_days)
             if live_log_dir:
-                write_live_logs(live_lines_of(fresh), live_log_dir)
+                stored = requests_of_polls(spark, store, polls)
+                if stored is not None:
+                    write_live_logs(live_lines_of(stored), live_log_dir)
     finally:
         parsed.unpersist()
 
 
+def requests_of_polls(spark: SparkSession, store: Store, polls: DataFrame) -> DataFrame | None:
+    """The stored HTTP-log rows that these polls stored, read back from the table.
+
+    Live logs are written from the table, not from the rows being appended,
+    so a replayed batch rewrites exactly the same outputs.  Only the event
+    dates the polls' look-back windows can reach are read (one aggregate row
+    gives the bounds).
+    """
+    logs = store.read(spark, "http_logs")
+    start = F.col("polled_at") - F.make_dt_interval(F.lit(0), F.col("look_back_hours"))
+    low, high = polls.agg(F.min(F.to_date(start)), F.max(F.to_date("polled_at"))).first()
+    if logs is None or low is None:
+        return None
+    dated = logs.where((F.col("event_date") >= F.lit(low)) & (F.col("event_date") <= F.lit(high)))
+    return dated.join(polls.select("poll_id").distinct(), "poll_id", "left_semi")
+
+
 def live_lines_of(requests: DataFrame) -> DataFrame:
     """Live access-log lines with their arrival order (poll, then audit sequence)."""
     lines = live_log_lines(requests.withColumn("_order", F.struct("polled_at", "poll_id", "audit_seq")))
@@ -76,7 +88,12 @@ def live_lines_of(requests: DataFrame) -> DataFrame:
 
 
 def write_live_logs(lines: DataFrame, out_dir: str) -> None:
-    """One text output per poll and attacker address; earlier outputs are never truncated.
+    """One text output per poll and attacker address under the batch's own folder.
+
+    Earlier batches' folders are never touched.  A batch folder that was
+    already committed (it has ``_SUCCESS``) is left as it is, so a replayed
+    batch does not write its lines twice; one that was not is written from
+    the table in full.
 
     Range partitioning on ``(poll, address, order)`` splits a busy
     attacker's lines over several ordered part files instead of one task.
@@ -84,6 +101,8 @@ def write_live_logs(lines: DataFrame, out_dir: str) -> None:
     coalescing: the cost is one file per output, so writers must run in
     parallel even when the rows are few.
     """
+    if path_exists(lines.sparkSession, out_dir.rstrip("/") + "/_SUCCESS"):
+        return
     writers = lines.sparkSession.sparkContext.defaultParallelism
     (lines.repartitionByRange(writers, "poll_id", "src_ip", "_order")
      .sortWithinPartitions("poll_id", "src_ip", "_order")
