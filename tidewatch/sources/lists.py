@@ -85,7 +85,7 @@ parts AS (
          CASE WHEN regexp_full_match(entry, '[0-9.]+(/[0-9]{{1,2}})?') THEN TRY_CAST(split_part(split_part(entry, '/', 1), '.', 4) AS BIGINT) END AS d,
          CASE WHEN contains(entry, '/') THEN TRY_CAST(split_part(entry, '/', 2) AS INTEGER) ELSE 32 END AS prefix_len
   FROM kept),
-judged AS (
+checked AS (
   SELECT *, a * 16777216 + b * 65536 + c * 256 + d AS network,
          a IS NOT NULL AND a <= 255 AND b <= 255 AND c <= 255 AND d <= 255 AND prefix_len <= 32
            AND (a * 16777216 + b * 65536 + c * 256 + d) % (1::BIGINT << greatest(0, 32 - prefix_len)) = 0 AS valid
@@ -94,10 +94,10 @@ judged AS (
 
 LOAD_ALLOWLIST_SQL = _ALLOWLIST_PARTS_SQL + """
 SELECT entry, min(list_name) AS description, any_value(network) AS network, any_value(prefix_len) AS prefix_len
-FROM judged WHERE valid GROUP BY entry
+FROM checked WHERE valid GROUP BY entry
 """
 
 ALLOWLIST_REJECTS_SQL = _ALLOWLIST_PARTS_SQL + """
 SELECT entry, list_sort(list_distinct(list(list_name))) AS list_names, 'not a valid address or network' AS reason
-FROM judged WHERE valid IS NOT TRUE GROUP BY entry
+FROM checked WHERE valid IS NOT TRUE GROUP BY entry
 """
