@@ -89,6 +89,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--store", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--available-now", action="store_true")
+        p.add_argument("--horizon-days", type=int, help="compare only stored IDs of recent event dates")
         if name == "stream-alerts":
             p.add_argument("--audit")
             p.add_argument("--live-logs")
@@ -128,10 +129,12 @@ def main(argv: list[str] | None = None) -> None:
                             read_landed_path(spark, args.allowlist, ALLOWLIST_LINES))
     elif args.command == "stream-alerts":
         start_alert_ingest(spark, args.landing, Store(args.store), args.checkpoint, audit_source=args.audit,
-                           live_log_dir=args.live_logs, available_now=args.available_now).awaitTermination()
+                           live_log_dir=args.live_logs, available_now=args.available_now,
+                           horizon_days=args.horizon_days).awaitTermination()
     elif args.command == "stream-sensor":
         start_sensor_ingest(spark, args.landing, Store(args.store), args.checkpoint,
-                            allowlist_source=args.allowlist, available_now=args.available_now).awaitTermination()
+                            allowlist_source=args.allowlist, available_now=args.available_now,
+                            horizon_days=args.horizon_days).awaitTermination()
     elif args.command == "load-allowlist":
         lines = read_landed_path(spark, args.lines, ALLOWLIST_LINES)
         target = exports.new_export_dir(args.out)
