@@ -91,3 +91,20 @@ def test_sql_over_the_store(spark, root):
     ip = jobs.blocklist_all_history(spark, base).first().ip
     got = run_sql(spark, store, "SELECT count(*) AS n FROM attack_alerts WHERE src_ip = :ip", {"ip": ip}).first().n
     assert got == jobs.stored_attacks(spark, base).where(f"src_ip = '{ip}'").count()
+
+
+def test_stream_command(spark, root):
+    import shutil
+
+    from tidewatch.plans.store import Store
+
+    base = os.path.join(root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-cli-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    shutil.copy(table_path(base, "alert_polls"), os.path.join(landing, "polls-0000.parquet"))
+    store = os.path.join(work, "store")
+    cli.main(["stream-alerts", "--landing", landing, "--store", store, "--checkpoint", os.path.join(work, "ck"),
+              "--available-now"])
+    got = sorted(r.event_id for r in Store(store).read(spark, "attack_alerts").collect())
+    assert got == sorted(r.event_id for r in jobs.stored_attacks(spark, base).collect())
