@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.bits import bit_table, may_contain
 from tidewatch.llm.components import stored
 from tidewatch.sources.tables import table_path
 
@@ -23,9 +24,6 @@ MASKS = ("110110010111", "111010011011", "101101110101")
 """Each mask covers a run of words; 1 marks the words that must agree."""
 OVERLAP_WORDS = 20
 MIN_SHARED = 0.8
-FILTER_WORDS = 1 << 16
-"""Size of the bit table in 64-bit numbers (half a megabyte, whatever the benchmark's size)."""
-
 SPAN = len(MASKS[0])
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+', 0)"
 
@@ -49,16 +47,6 @@ def _seeds(df: DataFrame, keep: str) -> DataFrame:
     return df.withColumn("hit", F.explode(F.expr(f"concat({', '.join(found)})")))
 
 
-def _bit_table(seeds: DataFrame) -> DataFrame:
-    """One row with an array of ``FILTER_WORDS`` numbers in which each seed sets two bits."""
-    bits = seeds.select(F.explode(F.expr("array(seed, shiftrightunsigned(seed, 32))")).alias("h")).select(
-        F.expr(f"CAST(h & {FILTER_WORDS - 1} AS INT)").alias("slot"),
-        F.expr("shiftleft(1L, CAST(shiftrightunsigned(h, 17) & 63 AS INT))").alias("bit"))
-    slots = seeds.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("slot"))
-    filled = slots.join(bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")), "slot", "left")
-    return filled.agg(F.expr("transform(array_sort(collect_list(struct(slot, coalesce(bits, 0L) AS bits))), s -> s.bits)"))
-
-
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, shared_words, compared_words)``: the benchmark items that each text repeats.
 
@@ -78,11 +66,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.expr(f"slice(words, least(hit.place, greatest(size(words) - {OVERLAP_WORDS}, 0)) + 1, {OVERLAP_WORDS})").alias("item_words"),
         F.expr(f"hit.place - least(hit.place, greatest(size(words) - {OVERLAP_WORDS}, 0))").alias("back")).distinct(),
         "benchmark-seeds")
-    test = " AND ".join(
-        f"(bits[CAST({h} & {FILTER_WORDS - 1} AS INT)] & shiftleft(1L, CAST(shiftrightunsigned({h}, 17) & 63 AS INT))) <> 0"
-        for h in ("s.seed", "shiftrightunsigned(s.seed, 32)"))
-    texts = _hashed_words(docs.select("doc_id", "text")).drop("text").withColumn("bits", _bit_table(seeds).scalar())
-    hits = _seeds(texts, test).select(
+    texts = _hashed_words(docs.select("doc_id", "text")).drop("text").withColumn("bits", bit_table(seeds.select("seed")))
+    hits = _seeds(texts, may_contain("bits", "s.seed")).select(
         "doc_id", F.col("hit.seed").alias("seed"),
         F.expr(f"transform(sequence(hit.place - {OVERLAP_WORDS}, hit.place + {OVERLAP_WORDS - 1}), "
                "i -> if(i < 0, NULL, get(words, i)))").alias("around"))

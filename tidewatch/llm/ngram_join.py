@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewatch.llm.bits import only_ids
 from tidewatch.llm.components import connected_components, stored
 from tidewatch.llm.hashing import mix, shingle_set
 from tidewatch.sources.tables import table_path
@@ -37,7 +38,7 @@ FREQUENT_SHINGLES = 1 << 20
 """At most this many shingles count as frequent: those with over 1/2**20 of all occurrences (8 MB in every task)."""
 CLASS_SHARE = 16
 """A size lane from ``n`` shingles has ``n / CLASS_SHARE`` classes of frequent shingles."""
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
 
 
 def _frequent_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,11 +101,20 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, min_percent: int = MIN_
 
 
 def parity_sketch(tokens: np.ndarray) -> np.ndarray:
-    """512 parity bits: those in which two sets differ number no more than the members in which they differ."""
-    bits = np.bincount((tokens >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    """1,024 parity bits: those in which two sets differ number no more than the members in which they differ."""
+    bits = np.bincount((tokens >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def wide_sketches(tokens: np.ndarray, min_percent: int = MIN_PERCENT) -> list[np.ndarray]:
+    """Parity bits in about the number of members, for the lowest and the highest of the set's lanes."""
+    out = []
+    for lane in sorted({max(6, x) for x in _lanes(len(tokens), min_percent)}):
+        bits = np.bincount((tokens >> np.uint64(64 - lane)).astype(np.int64), minlength=1 << lane) & 1
+        out.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+    return [out[0], out[-1]]
+
+
 def _describe(frequent, min_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,6 +125,7 @@ def _describe(frequent, min_percent: int):
                     "doc_id": part.column("doc_id"), "size": pa.array([len(s) for s in sets], pa.int64()),
                     "set_key": pa.array([f"{a:016x}{b:016x}" for a, b in keys]),
                     "sketch": pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
+                    "wide": pa.array([wide_sketches(s, min_percent) for s in sets], pa.list_(pa.list_(pa.int64()))),
                     "signatures": pa.array([signatures(s, frequent.value, min_percent).view(np.int64) for s in sets],
                                            pa.list_(pa.int64()))})
     return run
@@ -133,21 +144,42 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "size_a", "size_b", "shared"])
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs ``(a, b, size_a, size_b)`` whose whole texts reach the similarity."""
-    with_texts = (pairs.join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-                  .join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
+def _similar(pairs: DataFrame, docs: DataFrame, wide: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose whole texts reach the similarity.
+
+    Wide sketches first rule out pairs of long texts, then the texts of the
+    remaining pairs are compared.
+    """
+    pairs = stored(pairs, "pairs")
+    sketched = only_ids(wide, "doc_id", _ends(pairs))
+    for end in ("b", "a"):
+        pairs = pairs.join(sketched.select(F.col("doc_id").alias(end), F.col("wide").alias(f"wide_{end}")), end)
+    # Of two sets of different lanes the larger one's lowest is the smaller one's highest.
+    x, y = (f"if(size(wide_{p}[0]) >= size(wide_{q}[0]), wide_{p}[0], wide_{p}[1])" for p, q in ("ab", "ba"))
+    differing = F.expr(f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (n, k) -> n + k)")
+    likely = stored(pairs.where(_room(differing, min_percent)).select("a", "b", "size_a", "size_b"), "likely-pairs")
+    texts = only_ids(docs, "doc_id", _ends(likely))
+    with_texts = (likely.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+                  .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
     found = with_texts.mapInArrow(_overlaps, "a long, b long, size_a long, size_b long, shared long")
-    return found.where(F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * min_percent)
+    return found.where(F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * min_percent).select("a", "b")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
+def _room(differing: Column, min_percent: int) -> Column:
+    """Whether so many differing members still allow the similarity."""
+    return differing * (100 + min_percent) <= (F.col("size_a") + F.col("size_b")) * (100 - min_percent)
 
 
 def _may_be_similar(min_percent: int) -> Column:
     """Whether sizes and parity sketches leave room for the similarity (never false for a similar pair)."""
     differing = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(1, SKETCH_WORDS)),
                     F.bit_count(F.col("sketch_a")[0].bitwiseXOR(F.col("sketch_b")[0])))
-    total = F.col("size_a") + F.col("size_b")
     return ((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * min_percent)
-            & (differing * (100 + min_percent) <= total * (100 - min_percent)))
+            & _room(differing, min_percent))
 
 
 def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -165,7 +197,8 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts))
     described = stored(texts.mapInArrow(
         _describe(frequent, min_percent),
-        "doc_id long, size long, set_key string, sketch array<long>, signatures array<long>"), "shingle-sets")
+        "doc_id long, size long, set_key string, sketch array<long>, wide array<array<long>>, "
+        "signatures array<long>"), "shingle-sets")
     owners = described.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("owner"))
     members = described.select("doc_id", "size", "set_key").join(owners, "set_key", "left")
 
@@ -176,6 +209,7 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
                                     F.lead("doc_id").over(by_signature).isNotNull().alias("more"))
                      .where("more OR doc_id <> pivot").drop("more"), "signature-buckets")
     facts = sets.select("doc_id", "size", "sketch").distinct()
+    wide = described.select("doc_id", "wide").dropDuplicates(["doc_id"])
 
     def side(name: str) -> DataFrame:
         return facts.select(F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"),
@@ -183,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
 
     def check(pairs: DataFrame) -> DataFrame:
         likely = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_be_similar(min_percent))
-        return _similar(likely.select("a", "b", "size_a", "size_b"), texts, min_percent).select("a", "b")
+        return _similar(likely.select("a", "b", "size_a", "size_b"), texts, wide, min_percent)
 
     stars = buckets.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(check(stars), "similar-to-pivot")
@@ -200,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
             .where("doc_id_a < doc_id_b AND component_a <> component_b AND doc_id_a <> pivot")
             .where(_may_be_similar(min_percent))
             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "size_a", "size_b").distinct())
-    more = _similar(rest, texts, min_percent).select("a", "b")
+    more = _similar(rest, texts, wide, min_percent)
     groups = connected_components(links.unionByName(more))
     return (members.join(groups.select(F.col("node").alias("owner"), "component"), "owner", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
