@@ -25,11 +25,13 @@ MASKS = ("110110010111", "111010011011", "101101110101")
 OVERLAP_WORDS = 20
 MIN_SHARED = 0.8
 SPAN = len(MASKS[0])
+ALWAYS = [k for k in range(SPAN) if all(m[k] == "1" for m in MASKS)]
+"""The positions at which all masks look."""
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+', 0)"
 
 
 def _hashed_words(df: DataFrame) -> DataFrame:
-    return df.withColumn("words", F.expr(f"transform({_WORDS}, w -> hash(w))"))
+    return df.withColumn("words", F.expr(f"transform({_WORDS}, w -> xxhash64(w))"))
 
 
 def _seed(mask: int) -> str:
@@ -42,8 +44,13 @@ def _places() -> str:
 
 
 def _seeds(df: DataFrame, keep: str) -> DataFrame:
-    """One row ``(place, seed)`` beside the columns of ``df`` for each seed that passes ``keep``."""
-    found = [f"filter(transform({_places()}, i -> struct(i AS place, {_seed(m)} AS seed)), s -> {keep})" for m in range(len(MASKS))]
+    """One row ``(place, seed)`` beside the columns of ``df`` for each seed that passes ``keep``.
+
+    A seed never looks at a null word.
+    """
+    known = " AND ".join(f"words[i + {k}] IS NOT NULL" for k in ALWAYS)
+    df = df.withColumn("places", F.expr(f"filter({_places()}, i -> {known})"))
+    found = [f"filter(transform(places, i -> struct(i AS place, {_seed(m)} AS seed)), s -> {keep})" for m in range(len(MASKS))]
     return df.withColumn("hit", F.explode(F.expr(f"concat({', '.join(found)})")))
 
 
@@ -67,13 +74,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.expr(f"hit.place - least(hit.place, greatest(size(words) - {OVERLAP_WORDS}, 0))").alias("back")).distinct(),
         "benchmark-seeds")
     texts = _hashed_words(docs.select("doc_id", "text")).drop("text").withColumn("bits", bit_table(seeds.select("seed")))
+    # Words that no item has cannot be part of an overlap; most places in a text end here.
+    texts = texts.withColumn("known", bit_table(items.select(F.explode("words").alias("word"))))
+    texts = texts.withColumn("words", F.expr(f"transform(words, w -> if({may_contain('known', 'w')}, w, NULL))"))
     hits = _seeds(texts, may_contain("bits", "s.seed")).select(
         "doc_id", F.col("hit.seed").alias("seed"),
         F.expr(f"transform(sequence(hit.place - {OVERLAP_WORDS}, hit.place + {OVERLAP_WORDS - 1}), "
-               "i -> if(i < 0, NULL, get(words, i)))").alias("around"))
+               "i -> if(i < 0, NULL, hash(get(words, i))))").alias("around"))
     compared = hits.join(seeds, "seed").select(
         "doc_id", "item_id", F.size("item_words").alias("compared_words"),
-        F.expr(f"size(filter(item_words, (w, k) -> w <=> around[{OVERLAP_WORDS} + k - back]))").alias("shared_words"))
+        F.expr(f"size(filter(item_words, (w, k) -> hash(w) <=> around[{OVERLAP_WORDS} + k - back]))").alias("shared_words"))
     good = compared.where(F.col("shared_words") >= MIN_SHARED * F.col("compared_words"))
     best = good.groupBy("doc_id", "item_id").agg(F.max(F.struct("shared_words", "compared_words")).alias("best"))
     return best.select("doc_id", "item_id", "best.shared_words", "best.compared_words")
