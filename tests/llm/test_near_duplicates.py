@@ -95,7 +95,7 @@ def test_odd_rows_and_columns(spark):
     rows = [(None, "a b c d e f", 1), (3, "a b c d e f", 2), (3, "a b c d e f", 2), (2, None, 3)]
     df = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
     got = sorted(near_duplicate_groups(df).collect(), key=str)
-    assert [(r.doc_id, r.n_shingles) for r in got] == sorted([(None, 2), (3, 2), (3, 2), (2, 0)], key=str) or len(got) == 4
+    assert [(r.doc_id, r.n_shingles) for r in got] == sorted([(None, 2), (3, 2), (3, 2), (2, 0)], key=str)
     assert near_duplicate_groups(df.limit(0)).count() == 0
 
 

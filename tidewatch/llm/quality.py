@@ -8,11 +8,12 @@ them.  At the end the views are weighed against each other on labelled
 documents that neither has learned from, which also calibrates the result.
 
 Only the training rows, whose numbers ``MAX_LABELLED`` and ``MAX_UNLABELLED``
-bound, leave the executors.  Every document is scored, from its whole text.
+bound, meet in one task.  Every document is scored, from its whole text.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -201,12 +202,21 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | No
               .unionByName(ids.where("label < 0").orderBy("_draw", "_id").limit(MAX_UNLABELLED))).drop("_draw")
     chosen = F.broadcast(chosen)  # at most MAX_LABELLED + MAX_UNLABELLED pairs of numbers
     rows = docs.select("doc_id", "text", "lang").join(chosen, F.col("doc_id") == F.col("_id")).select("text", "lang", "label")
-    table = rows.mapInArrow(_features, "label int, words array<int>, metadata array<double>").toArrow()
-    label = table.column("label").to_numpy()
-    if len(set(label[label >= 0])) < 2:
-        return None
-    words = [np.asarray(w.values.to_numpy(), np.int32) for w in table.column("words")]
-    return co_train(words, np.array(table.column("metadata").to_pylist()), label)
+    features = rows.mapInArrow(_features, "label int, words array<int>, metadata array<double>")
+    found = features.repartition(1).mapInArrow(_train, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else None
+
+
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on all rows of the one task, whose number is bounded; nothing without both classes."""
+    labels, words, metadata = [], [], []
+    for batch in batches:
+        labels += batch.column("label").to_pylist()
+        words += [np.asarray(w.values.to_numpy(), np.int32) for w in batch.column("words")]
+        metadata += batch.column("metadata").to_pylist()
+    if {0, 1} <= set(labels):
+        model = co_train(words, np.array(metadata), np.array(labels))
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
 
 
 def _scores(shared):
