@@ -41,7 +41,7 @@ def test_ingest_then_reports(spark, root):
     for r in ordered:
         live.setdefault((r.poll_id, r.src_ip), []).append(live_lines[r.event_id])
     for (poll, ip), want in live.items():
-        folder = os.path.join(work, "live", f"poll_id={poll}", f"src_ip={ip}")
+        folder = glob.glob(os.path.join(work, "live", "run=*", f"poll_id={poll}", f"src_ip={ip}"))[0]
         text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(os.path.join(folder, "part-*"))))
         assert text == "".join(x + "\n" for x in want)
 

@@ -5,10 +5,10 @@
     python -m tidewatch stream-alerts  --landing D --store S --checkpoint C [--audit A --live-logs L]
     python -m tidewatch stream-sensor  --landing D --allowlist A --store S --checkpoint C
     python -m tidewatch load-allowlist --lines A --out O
-    python -m tidewatch sql --store S --query "SELECT ... WHERE src_ip = :ip" --param ip=198.18.0.1
+    python -m tidewatch sql --store S --query "SELECT ... WHERE src_ip = :ip" --param ip=198.18.0.1 [--out O]
     python -m tidewatch report {blocklist,geo,logs,credentials,domains} --store S --out O
                                 [--hours H] [--as-of T] [--allowlist A] [--reveal]
-                                [--pages P --titles T --whois W]
+                                [--pages P --titles T --whois W [--blocklist B]]
 
 ``--hours 0`` means all history.  Reports read the stored tables; every
 export is a new folder under ``--out`` named by its UTC start time, and the
@@ -29,10 +29,10 @@ from tidewatch.plans import exports
 from tidewatch.plans.ingest import ingest_alert_batch, ingest_sensor_batch
 from tidewatch.plans.sql import run_sql
 from tidewatch.plans.store import Store
-from tidewatch.schemas import (ALERT_POLLS, ALLOWLIST_LINES, HTTP_AUDIT, REVERSE_IP_PAGES, SENSOR_POLLS,
+from tidewatch.schemas import (ALERT_POLLS, ALLOWLIST_LINES, BLOCKLIST_LINES, HTTP_AUDIT, REVERSE_IP_PAGES, SENSOR_POLLS,
                                SITE_TITLES, WHOIS_RECORDS)
 from tidewatch.session import build_session
-from tidewatch.sources.lists import allowlist_rejects, load_allowlist
+from tidewatch.sources.lists import allowlist_rejects, load_allowlist, read_blocklist
 from tidewatch.sources.tables import read_landed_path
 from tidewatch.streaming.ingest import start_alert_ingest, start_sensor_ingest
 
@@ -60,7 +60,10 @@ def run_report(spark, args) -> dict:
         findings = store.read_or_empty(spark, "weak_credentials")
         exports.write_lines(R.weak_credential_lines(findings, as_of, hours, args.reveal), "line", args.out)
     elif args.kind == "domains":
-        attackers = R.distinct_sources(store.read_or_empty(spark, "attack_alerts"), as_of, hours)
+        if args.blocklist:
+            attackers = read_blocklist(read_landed_path(spark, args.blocklist, BLOCKLIST_LINES))
+        else:
+            attackers = R.distinct_sources(store.read_or_empty(spark, "attack_alerts"), as_of, hours)
         blocks = domain_report(attackers, read_landed_path(spark, args.pages, REVERSE_IP_PAGES),
                                read_landed_path(spark, args.titles, SITE_TITLES),
                                read_landed_path(spark, args.whois, WHOIS_RECORDS))
@@ -89,7 +92,6 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--store", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--available-now", action="store_true")
-        p.add_argument("--horizon-days", type=int, help="compare only stored IDs of recent event dates")
         if name == "stream-alerts":
             p.add_argument("--audit")
             p.add_argument("--live-logs")
@@ -100,7 +102,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--store", required=True)
     p.add_argument("--query", required=True)
     p.add_argument("--param", action="append", default=[], help="name=value, bound as :name")
-    p.add_argument("--limit", type=int, default=20, help="rows to print")
+    p.add_argument("--out", help="folder for the whole result, as Parquet; without it the rows are printed")
 
     p = sub.add_parser("load-allowlist")
     p.add_argument("--lines", required=True)
@@ -114,6 +116,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of")
     p.add_argument("--allowlist")
     p.add_argument("--reveal", action="store_true")
+    p.add_argument("--blocklist", help="for the domain report: a bad-address file instead of the stored attackers")
     p.add_argument("--pages")
     p.add_argument("--titles")
     p.add_argument("--whois")
@@ -129,12 +132,10 @@ def main(argv: list[str] | None = None) -> None:
                             read_landed_path(spark, args.allowlist, ALLOWLIST_LINES))
     elif args.command == "stream-alerts":
         start_alert_ingest(spark, args.landing, Store(args.store), args.checkpoint, audit_source=args.audit,
-                           live_log_dir=args.live_logs, available_now=args.available_now,
-                           horizon_days=args.horizon_days).awaitTermination()
+                           live_log_dir=args.live_logs, available_now=args.available_now).awaitTermination()
     elif args.command == "stream-sensor":
         start_sensor_ingest(spark, args.landing, Store(args.store), args.checkpoint,
-                            allowlist_source=args.allowlist, available_now=args.available_now,
-                            horizon_days=args.horizon_days).awaitTermination()
+                            allowlist_source=args.allowlist, available_now=args.available_now).awaitTermination()
     elif args.command == "load-allowlist":
         lines = read_landed_path(spark, args.lines, ALLOWLIST_LINES)
         target = exports.new_export_dir(args.out)
@@ -143,7 +144,14 @@ def main(argv: list[str] | None = None) -> None:
         print(target)
     elif args.command == "sql":
         params = dict(p.split("=", 1) for p in args.param)
-        run_sql(spark, Store(args.store), args.query, params).show(args.limit, truncate=False)
+        result = run_sql(spark, Store(args.store), args.query, params)
+        if args.out:
+            target = exports.new_export_dir(args.out)
+            result.write.parquet(target)
+            print(target)
+        else:
+            for row in result.toLocalIterator():
+                print(json.dumps(row.asDict(recursive=True), ensure_ascii=False, default=str))
     elif args.command == "report":
         totals = run_report(spark, args)
         if totals:

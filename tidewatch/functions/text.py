@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Leading or trailing Unicode white space (tabs, newlines, carriage returns,
 # no-break and ideographic spaces included).  ``trim`` removes spaces only.
-_EDGE_SPACE = r"(?U)^\s+|\s+\z"
+# Possessive, and starting only where a run starts, so inner runs are passed once.
+_EDGE_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
 
 
 def _col(c: Column | str) -> Column:

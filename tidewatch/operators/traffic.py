@@ -27,6 +27,17 @@ def _hour(ts) -> F.Column:
     return F.floor(to_epoch(ts, 0) / _BUCKET_SECONDS).cast("bigint")
 
 
+def received_between(audit: DataFrame, low, high) -> DataFrame:
+    """Audit rows whose receipt time text lies between two times.
+
+    The text has a fixed width and sorts like the time, so this reaches the
+    Parquet scan and skips row groups.  Malformed times are in no window.
+    """
+    text = "yyyy-MM-dd HH:mm:ss"
+    return audit.where((F.col("receipt_time") >= F.date_format(F.lit(low).cast("timestamp_ntz"), text))
+                       & (F.col("receipt_time") <= F.date_format(F.lit(high).cast("timestamp_ntz"), text)))
+
+
 def stored_body(method, body) -> F.Column:
     """POST keeps its cleaned body; GET and HEAD store ''."""
     return F.when(F.col(method) == "POST", clean_body(body)).otherwise(F.lit(""))
@@ -49,6 +60,16 @@ def request_url_and_body(audit: DataFrame) -> DataFrame:
                         clean_body("body").alias("clean_body"))
 
 
+def _windows_by_hour(attackers: DataFrame) -> DataFrame:
+    """``attackers`` once for each hour that their poll's look-back window touches."""
+    start = F.col("polled_at") - F.make_dt_interval(F.lit(0), F.col("look_back_hours"))
+    windows = attackers.select(
+        "poll_id", "polled_at", "src_ip", start.alias("_start"),
+        F.when(F.col("look_back_hours") >= 0,
+               F.sequence(_hour(start), _hour(F.col("polled_at")))).alias("_hours"))
+    return windows.select("poll_id", "polled_at", "src_ip", "_start", F.explode("_hours").alias("_hour"))
+
+
 def attacker_traffic(attackers: DataFrame, audit_typed: DataFrame, audit_cols: tuple[str, ...] = ()) -> DataFrame:
     """``(poll, audit row)`` pairs: direction-10 rows of the poll's attackers inside its look-back.
 
@@ -56,12 +77,7 @@ def attacker_traffic(attackers: DataFrame, audit_typed: DataFrame, audit_cols: t
     The window is strictly after ``polled_at - look_back_hours`` and
     strictly before ``polled_at``.
     """
-    start = F.col("polled_at") - F.make_dt_interval(F.lit(0), F.col("look_back_hours"))
-    windows = attackers.select(
-        "poll_id", "polled_at", "src_ip", start.alias("_start"),
-        F.when(F.col("look_back_hours") >= 0,
-               F.sequence(_hour(start), _hour(F.col("polled_at")))).alias("_hours"))
-    keyed_polls = windows.select("poll_id", "polled_at", "src_ip", "_start", F.explode("_hours").alias("_hour"))
+    keyed_polls = _windows_by_hour(attackers)
     rows = audit_typed.where((F.col("direction") == ATTACKER_FLOW_DIRECTION) & F.col("event_time").isNotNull()) \
         .select("audit_seq", "src_ip", "event_id", "event_time", *audit_cols) \
         .withColumn("_hour", _hour(F.col("event_time")))
@@ -88,7 +104,14 @@ def store_requests(attackers: DataFrame, audit_typed: DataFrame) -> DataFrame:
     Only GET, HEAD and POST are stored.  The raw receipt and status texts
     and the uri are kept for the live access-log lines.
     """
-    pairs = attacker_traffic(attackers, audit_typed.where(F.col("method").isin(*STORED_METHODS)), _RAW)
+    polls = _windows_by_hour(attackers).groupBy("src_ip", "_hour").agg(
+        F.array_sort(F.collect_set(F.struct("polled_at", "poll_id", "_start"))).alias("_polls"))
+    rows = audit_typed.where((F.col("direction") == ATTACKER_FLOW_DIRECTION) & F.col("event_time").isNotNull()
+                             & F.col("method").isin(*STORED_METHODS)).withColumn("_hour", _hour(F.col("event_time")))
+    # The polls of an hour are in order, so the first that covers the request is the one that stores it.
+    first = F.expr("get(filter(_polls, p -> event_time > p._start AND event_time < p.polled_at), 0)")
+    pairs = rows.join(polls, ["src_ip", "_hour"]).withColumn("_poll", first).where("_poll IS NOT NULL") \
+        .select("audit_seq", "src_ip", "event_id", "event_time", "_poll.polled_at", "_poll.poll_id", *_RAW)
     row = F.struct("polled_at", "poll_id", "audit_seq", "src_ip", "event_time", *_RAW)
     best = pairs.groupBy("event_id").agg(F.min(row).alias("r")).select("event_id", "r.*")
     return best.select(

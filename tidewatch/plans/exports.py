@@ -10,13 +10,33 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tidewatch.session import fresh_dir
+
+
+def run_name() -> str:
+    """A new name that sorts by time."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+
 
 def new_export_dir(out_dir: str) -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{out_dir.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{out_dir.rstrip('/')}/{run_name()}"
+
+
+def exported(rows: DataFrame, name: str, write: Callable[[DataFrame, str], str]) -> DataFrame:
+    """Compute ``rows`` once, export them with ``write`` under the shared folder, and return them.
+
+    The rows are kept beside the export as a table, so reading the returned
+    DataFrame does not compute them again.
+    """
+    spark, folder = rows.sparkSession, fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(folder + "/rows")
+    kept = spark.read.schema(rows.schema).parquet(folder + "/rows")
+    write(kept, folder + "/export")
+    return kept
 
 
 def write_lines(df: DataFrame, col: str, out_dir: str) -> str:
@@ -35,15 +55,22 @@ def write_geo_csv(geo: DataFrame, out_dir: str) -> str:
     return target
 
 
-def write_per_source(lines: DataFrame, order_cols: list[str], out_dir: str) -> str:
-    """One text output per attacker address (``src_ip=<ip>/part-*``), lines in ingest order.
+def write_outputs(lines: DataFrame, outputs: list[str], order: list[str], target: str) -> None:
+    """One text output for each value of ``outputs``, its lines in order.
 
-    Range partitioning on ``(src_ip, order)`` splits a busy address over
-    several part files whose names keep the order; the partition count is
-    the cluster's cores, so many small outputs are still written in parallel.
+    Range partitioning on outputs and order splits a large output over
+    several part files whose names keep the order.  There are as many
+    writers as shuffle partitions, and at least one for each core, since
+    small outputs cost a file each.
     """
+    spark = lines.sparkSession
+    writers = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (lines.repartitionByRange(writers, *outputs, *order).sortWithinPartitions(*outputs, *order)
+     .select(*outputs, "line").write.partitionBy(*outputs).text(target))
+
+
+def write_per_source(lines: DataFrame, order_cols: list[str], out_dir: str) -> str:
+    """One text output per attacker address (``src_ip=<ip>/part-*``), lines in ingest order."""
     target = new_export_dir(out_dir)
-    writers = lines.sparkSession.sparkContext.defaultParallelism
-    (lines.repartitionByRange(writers, "src_ip", *order_cols).sortWithinPartitions("src_ip", *order_cols)
-     .select("src_ip", "line").write.partitionBy("src_ip").text(target))
+    write_outputs(lines, ["src_ip"], order_cols, target)
     return target

@@ -8,14 +8,16 @@ keys are read afresh on every call, so a replayed batch adds nothing.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators.alerts import alert_decisions, attacks_of, batch_attackers, weak_of
 from tidewatch.operators.reports import live_log_lines
 from tidewatch.operators.sensor import split_sensor
-from tidewatch.operators.traffic import store_requests
-from tidewatch.plans.store import Store, append_new, path_exists
+from tidewatch.operators.traffic import received_between, store_requests
+from tidewatch.plans.exports import run_name, write_outputs
+from tidewatch.plans.store import Store, append_new, stored_matches
 from tidewatch.sources.feeds import (alert_records_with_status, alert_rejects_of, parse_alert_polls,
                                      parse_sensor_polls, read_http_audit, sensor_records_with_status,
                                      sensor_rejects_of)
@@ -23,103 +25,111 @@ from tidewatch.sources.lists import load_allowlist
 
 ALERT_FEED = "alert"
 SENSOR_FEED = "sensor"
+REJECT_KEY = ["poll_id", "kind", "record_position"]
+FINDING_KEY = ["feed", "event_id"]
+LIVE_LOG_INDEX = "poll_id long, run string"
 
 
-def _prior_weak(spark: SparkSession, store: Store) -> DataFrame | None:
-    stored = store.read(spark, "weak_credentials")
-    return None if stored is None else stored.select("event_id", "polled_at", "poll_id")
+def _prior_weak(spark: SparkSession, store: Store, records: DataFrame) -> DataFrame | None:
+    """The alert feed's stored findings that share an event ID with these records."""
+    found = stored_matches(spark, store, "weak_credentials", records.where("event_id IS NOT NULL"), ["event_id"],
+                           ["event_id", "polled_at", "poll_id", "feed"])
+    return None if found is None else found.where(F.col("feed") == ALERT_FEED).drop("feed")
 
 
 def ingest_alert_batch(spark: SparkSession, polls: DataFrame, store: Store,
-                       audit: DataFrame | None = None, live_log_dir: str | None = None,
-                       horizon_days: int | None = None) -> None:
+                       audit: DataFrame | None = None, live_log_dir: str | None = None) -> None:
     """Route and store one batch of alert polls; optionally back-fill the attackers' requests.
 
     Order of appends: rejects, attack alerts, weak credentials, HTTP logs.
     Attack alerts go before weak credentials because an attack is checked
     against the findings of earlier polls only; with that order a replayed
     batch can never see its own findings as earlier ones.
-
-    ``horizon_days`` (off by default) bounds the stored event IDs compared
-    against; see ``append_new``.
     """
     parsed = parse_alert_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_new(spark, store, "alert_rejects", alert_rejects_of(parsed), ["poll_id"])
+        append_new(spark, store, "alert_rejects", alert_rejects_of(parsed), REJECT_KEY)
         records = alert_records_with_status(parsed).where("is_object")
-        prior_weak = _prior_weak(spark, store)
+        prior_weak = _prior_weak(spark, store, records)
         decisions = alert_decisions(records, prior_weak)
-        append_new(spark, store, "attack_alerts", attacks_of(decisions), ["event_id"], horizon_days)
+        append_new(spark, store, "attack_alerts", attacks_of(decisions), ["event_id"])
         findings = weak_of(decisions).withColumn("feed", F.lit(ALERT_FEED))
-        append_new(spark, store, "weak_credentials", findings, ["event_id"], horizon_days)
+        append_new(spark, store, "weak_credentials", findings, FINDING_KEY)
         if audit is not None:
-            attackers = batch_attackers(records, prior_weak, keep=("polled_at", "look_back_hours"))
-            requests = store_requests(attackers, read_http_audit(audit))
-            append_new(spark, store, "http_logs", requests, ["event_id"], horizon_days)
-            if live_log_dir:
-                stored = requests_of_polls(spark, store, polls)
-                if stored is not None:
-                    write_live_logs(live_lines_of(stored), live_log_dir)
+            low, high = polls.agg(F.min(_window_start()), F.max("polled_at")).first()
+            if low is not None:
+                attackers = batch_attackers(records, prior_weak, keep=("polled_at", "look_back_hours"))
+                requests = store_requests(attackers, read_http_audit(received_between(audit, low, high)))
+                append_new(spark, store, "http_logs", requests, ["event_id"])
+                if live_log_dir:
+                    write_live_logs(requests_of_polls(spark, store, polls), live_log_dir)
     finally:
         parsed.unpersist()
 
 
-def requests_of_polls(spark: SparkSession, store: Store, polls: DataFrame) -> DataFrame | None:
+def _window_start():
+    return F.col("polled_at") - F.make_dt_interval(F.lit(0), F.greatest("look_back_hours", F.lit(0)))
+
+
+def requests_of_polls(spark: SparkSession, store: Store, polls: DataFrame) -> DataFrame:
     """The stored HTTP-log rows that these polls stored, read back from the table.
 
     Live logs are written from the table, not from the rows being appended,
-    so a replayed batch rewrites exactly the same outputs.  Only the event
-    dates the polls' look-back windows can reach are read (one aggregate row
-    gives the bounds).
+    so a batch whose logs were lost gets them when it is replayed.  Only the
+    event dates the polls' look-back windows can reach are read.
     """
-    logs = store.read(spark, "http_logs")
-    start = F.col("polled_at") - F.make_dt_interval(F.lit(0), F.col("look_back_hours"))
-    low, high = polls.agg(F.min(F.to_date(start)), F.max(F.to_date("polled_at"))).first()
-    if logs is None or low is None:
-        return None
+    logs = store.read_or_empty(spark, "http_logs")
+    low, high = polls.agg(F.min(F.to_date(_window_start())), F.max(F.to_date("polled_at"))).first()
     dated = logs.where((F.col("event_date") >= F.lit(low)) & (F.col("event_date") <= F.lit(high)))
     return dated.join(polls.select("poll_id").distinct(), "poll_id", "left_semi")
 
 
-def live_lines_of(requests: DataFrame) -> DataFrame:
-    """Live access-log lines with their arrival order (poll, then audit sequence)."""
-    lines = live_log_lines(requests.withColumn("_order", F.struct("polled_at", "poll_id", "audit_seq")))
-    return lines
+def live_log_index(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(poll_id, run)``: the folder ``run=<run>`` under ``out_dir`` that holds each poll's live logs."""
+    path = f"{out_dir.rstrip('/')}/_index"
+    try:
+        return spark.read.schema(LIVE_LOG_INDEX).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], LIVE_LOG_INDEX)
+        raise
+
+
+def read_live_logs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(poll_id, src_ip, value)``: every live log line once, from the indexed folders."""
+    lines = spark.read.schema("value string, run string, poll_id long, src_ip string").text(out_dir)
+    return lines.join(live_log_index(spark, out_dir), ["run", "poll_id"], "left_semi").select("poll_id", "src_ip", "value")
 
 
-def write_live_logs(lines: DataFrame, out_dir: str) -> None:
-    """One text output per poll and attacker address under the batch's own folder.
+def write_live_logs(requests: DataFrame, out_dir: str) -> None:
+    """One text output per poll and attacker address, for the polls that have none yet.
 
-    Earlier batches' folders are never touched.  A batch folder that was
-    already committed (it has ``_SUCCESS``) is left as it is, so a replayed
-    batch does not write its lines twice; one that was not is written from
-    the table in full.
+    Each call writes a new folder ``run=<time>`` under ``out_dir`` and then
+    adds its polls to the index there (``_index``).  A folder that a crash left half-written is not in
+    the index, so its polls are written again, and a poll in the index is
+    never written twice: the indexed folders hold each line exactly once,
+    whatever was replayed.
 
     Range partitioning on ``(poll, address, order)`` splits a busy
     attacker's lines over several ordered part files instead of one task.
-    The partition count is the cluster's cores, not left to adaptive
-    coalescing: the cost is one file per output, so writers must run in
-    parallel even when the rows are few.
     """
-    if path_exists(lines.sparkSession, out_dir.rstrip("/") + "/_SUCCESS"):
-        return
-    writers = lines.sparkSession.sparkContext.defaultParallelism
-    (lines.repartitionByRange(writers, "poll_id", "src_ip", "_order")
-     .sortWithinPartitions("poll_id", "src_ip", "_order")
-     .select("poll_id", "src_ip", "line")
-     .write.mode("append").partitionBy("poll_id", "src_ip").text(out_dir))
+    spark = requests.sparkSession
+    new = requests.join(live_log_index(spark, out_dir).select("poll_id").distinct(), "poll_id", "left_anti")
+    lines = live_log_lines(new.withColumn("_order", F.struct("polled_at", "poll_id", "audit_seq")))
+    run = run_name()
+    write_outputs(lines, ["poll_id", "src_ip"], ["_order"], f"{out_dir.rstrip('/')}/run={run}")
+    new.select("poll_id").distinct().withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/_index")
 
 
-def ingest_sensor_batch(spark: SparkSession, polls: DataFrame, store: Store, allowlist_lines: DataFrame,
-                        horizon_days: int | None = None) -> None:
+def ingest_sensor_batch(spark: SparkSession, polls: DataFrame, store: Store, allowlist_lines: DataFrame) -> None:
     """Route and store one batch of sensor polls against the current allowlist."""
     parsed = parse_sensor_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_new(spark, store, "sensor_rejects", sensor_rejects_of(parsed), ["poll_id"])
+        append_new(spark, store, "sensor_rejects", sensor_rejects_of(parsed), REJECT_KEY)
         events = sensor_records_with_status(parsed).where("is_object")
         attacks, weak = split_sensor(events, load_allowlist(allowlist_lines))
-        append_new(spark, store, "sensor_alerts", attacks, ["event_id"], horizon_days)
+        append_new(spark, store, "sensor_alerts", attacks, ["event_id"])
         findings = weak.withColumn("feed", F.lit(SENSOR_FEED))
-        append_new(spark, store, "weak_credentials", findings, ["event_id"], horizon_days)
+        append_new(spark, store, "weak_credentials", findings, FINDING_KEY)
     finally:
         parsed.unpersist()

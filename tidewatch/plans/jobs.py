@@ -26,6 +26,7 @@ from tidewatch.operators.sensor import SENSOR_ALERT_COLUMNS, route_sensor_events
 from tidewatch.operators.traffic import HTTP_LOG_COLUMNS
 from tidewatch.operators import traffic as TR
 from tidewatch.plans.ingest import ALERT_FEED, SENSOR_FEED, ingest_alert_batch, ingest_sensor_batch
+from tidewatch.plans.exports import exported, write_geo_csv, write_lines, write_per_source
 from tidewatch.plans.store import Store
 from tidewatch.session import fresh_dir
 from tidewatch.sources import feeds, lists, pages
@@ -105,7 +106,13 @@ def read_blocklist(spark, base):
 
 
 def load_allowlist(spark, base):
-    return _allowlist(spark, base)
+    """Write the allowlist table and the lines that are none; return the table."""
+    def write(rows, folder):
+        rows.write.parquet(folder + "/allowlist")
+        allowlist_rejects(spark, base).write.parquet(folder + "/allowlist_rejects")
+        return folder
+
+    return exported(_allowlist(spark, base), "allowlist", write)
 
 
 def allowlist_rejects(spark, base):
@@ -275,14 +282,24 @@ def attack_alerts_outside_allowlist(spark, base):
 
 
 def blocklist_outside_allowlist(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
-    ips = blocklist_report(spark, base, as_of, hours)
-    return outside_allowlist(ips, _allowlist(spark, base), "ip").select("ip")
+    ips = R.distinct_sources(stored_attacks(spark, base), as_of, hours)
+    return exported(outside_allowlist(ips, _allowlist(spark, base), "ip").select("ip"), "blocklist", lines_of("ip"))
 
 
 # --------------------------------------------------------------------------- reports
 
+def lines_of(column):
+    """A writer of one text output with one value of ``column`` on each line."""
+    return lambda rows, folder: write_lines(rows, column, folder)
+
+
 def blocklist_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
-    return R.distinct_sources(stored_attacks(spark, base), as_of, hours)
+    return exported(R.distinct_sources(stored_attacks(spark, base), as_of, hours), "blocklist", lines_of("ip"))
+
+
+def sensor_blocklist_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
+    """The distinct attack sources that the threat sensor stored, as a blocklist."""
+    return exported(R.distinct_sources(stored_sensor(spark, base)[0], as_of, hours), "sensor-blocklist", lines_of("ip"))
 
 
 def blocklist_all_history(spark, base):
@@ -290,7 +307,7 @@ def blocklist_all_history(spark, base):
 
 
 def geo_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
-    return R.source_locations(stored_attacks(spark, base), as_of, hours)
+    return exported(R.source_locations(stored_attacks(spark, base), as_of, hours), "locations", write_geo_csv)
 
 
 def geo_report_all_history(spark, base):
@@ -306,7 +323,10 @@ def attack_sources_per_day(spark, base):
 
 
 def attacker_log_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
-    return R.attacker_log_lines(stored_requests(spark, base), as_of, hours)
+    order = ["polled_at", "poll_id", "audit_seq"]
+    lines = R.attacker_log_lines(stored_requests(spark, base), as_of, hours, keep=tuple(order))
+    kept = exported(lines, "attacker-logs", lambda rows, folder: write_per_source(rows, order, folder))
+    return kept.drop(*order)
 
 
 def attacker_log_report_all_history(spark, base):
@@ -335,7 +355,7 @@ def logs_for_source(spark, base, ip=LOG_SOURCE_IP, as_of=REPORT_AS_OF, hours=REP
 
 
 def weak_credential_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS, reveal=True):
-    return R.weak_credential_lines(merged_weak(spark, base), as_of, hours, reveal)
+    return exported(R.weak_credential_lines(merged_weak(spark, base), as_of, hours, reveal), "credentials", lines_of("line"))
 
 
 def weak_credential_report_all_history(spark, base, reveal=True):
@@ -355,14 +375,17 @@ def enrich_domains(spark, base):
 
 
 def hosted_domain_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
-    attackers = R.distinct_sources(stored_attacks(spark, base), as_of, hours)
-    return domain_report(attackers, read_landed(spark, base, "reverse_ip_pages"),
-                         read_landed(spark, base, "site_titles"), read_landed(spark, base, "whois_records"))
+    return _domain_report(spark, base, R.distinct_sources(stored_attacks(spark, base), as_of, hours))
 
 
 def blocklist_domain_report(spark, base):
-    return domain_report(read_blocklist(spark, base), read_landed(spark, base, "reverse_ip_pages"),
-                         read_landed(spark, base, "site_titles"), read_landed(spark, base, "whois_records"))
+    return _domain_report(spark, base, read_blocklist(spark, base))
+
+
+def _domain_report(spark, base, addresses):
+    blocks = domain_report(addresses, read_landed(spark, base, "reverse_ip_pages"),
+                           read_landed(spark, base, "site_titles"), read_landed(spark, base, "whois_records"))
+    return exported(blocks, "hosted-domains", lines_of("block"))
 
 
 # --------------------------------------------------------------------------- streams

@@ -28,15 +28,30 @@ _ALERT_ENVELOPE = f"code variant, data struct<data: array<string>>, {_CORRUPT} s
 _ALERT_RECORD = ", ".join(f"{ddl_field(k)} string" for k, _ in ALERT_RECORD_KEYS) + f", {_CORRUPT} string"
 
 _SENSOR_ENVELOPE = f"desc string, detail variant, list array<string>, {_CORRUPT} string"
-_SENSOR_RECORD = "id variant, " + ", ".join(f"{k} string" for k in SENSOR_RECORD_KEYS) + f", {_CORRUPT} string"
+_SENSOR_RECORD = "id string, " + ", ".join(f"{k} string" for k in SENSOR_RECORD_KEYS) + f", {_CORRUPT} string"
 
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-_INTEGRAL_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))\z"
 
 
-def _ends_as_object(text: Column) -> Column:
-    """The text ends with ``}`` (after white space); only a short tail is scanned."""
-    return F.substring(text, -64, 64).rlike(r"\}\s*\z")
+def _is_one_object(text: Column) -> Column:
+    """The text is one complete JSON object and nothing else but white space."""
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^\s*+\{") & one_value, F.lit(False))
+
+
+# A quoted text that holds the start of an object; the keys of objects never look like this.
+_QUOTED_OBJECT = r'"(?:\s|\\[nrt])*+(?:\{|\\u007[bB])'
+
+
+def _object_flags(path: str) -> Column:
+    """Which elements of the array at ``path`` are objects, or null where all that look like objects are.
+
+    Elements are read as texts, in which an object and a string that holds
+    one look alike.  Only a response with such a string is parsed again.
+    """
+    elements = F.try_variant_get(F.try_parse_json("response"), path, "array<variant>")
+    return F.when(F.col("response").rlike(_QUOTED_OBJECT),
+                  F.transform(elements, lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))))
 
 
 def _variant_is_number(v: Column) -> Column:
@@ -55,18 +70,20 @@ def rows_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.select("*", marker.alias("_keep")).where(F.col("_keep")).drop("_keep")
 
 
-def _parsed_items(items: Column, record_ddl: str) -> Column:
+def _parsed_items(items: Column, record_ddl: str, path: str) -> Column:
     """Each raw element text with its parse, computed once before the rows are generated."""
-    return F.transform(items, lambda e: F.struct(
-        e.alias("raw"), F.from_json(e, record_ddl, _JSON_OPTIONS).alias("rec")))
+    flags = _object_flags(path)
+    return F.transform(items, lambda e, i: F.struct(
+        e.alias("raw"), F.from_json(e, record_ddl, _JSON_OPTIONS).alias("rec"),
+        F.coalesce(F.get(flags, i), F.lit(True)).alias("may_be_object")))
 
 
 def _explode_items(parsed_polls: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of a valid response, with ``position`` and ``is_object``."""
     rows = parsed_polls.select(*keep, F.posexplode_outer("items").alias("position", "_item")) \
         .where(F.col("position").isNotNull())
-    is_object = F.coalesce(F.col("_item.raw").startswith("{") & F.col(f"_item.rec.{_CORRUPT}").isNull(),
-                           F.lit(False))
+    is_object = F.coalesce(F.col("_item.raw").startswith("{") & F.col(f"_item.rec.{_CORRUPT}").isNull()
+                           & F.col("_item.may_be_object"), F.lit(False))
     return rows.select(*keep, F.col("position").cast("int").alias("position"), is_object.alias("is_object"),
                        F.col("_item.rec").alias("_record"))
 
@@ -93,13 +110,13 @@ def parse_alert_polls(polls: DataFrame) -> DataFrame:
     error = (
         F.when(F.col("response").isNull(), F.lit("null response"))
         .when(F.col("_env").isNull() | (F.col(f"_env.{_CORRUPT}").isNotNull() & items.isNull())
-              | ~_ends_as_object(F.col("response")), F.lit("not a complete JSON object"))
+              | ~_is_one_object(F.col("response")), F.lit("not a complete JSON object"))
         .when(~F.coalesce(code_is_zero, F.lit(False)), F.lit("code is not the number 0"))
         .when(items.isNull(), F.lit("no array at data.data"))
     )
     return parsed.select(
         *[c for c in polls.columns if c != "response"],
-        F.when(error.isNull(), _parsed_items(items, _ALERT_RECORD)).alias("items"),
+        F.when(error.isNull(), _parsed_items(items, _ALERT_RECORD, "$.data.data")).alias("items"),
         error.alias("response_error"),
     )
 
@@ -166,7 +183,7 @@ def parse_sensor_polls(polls: DataFrame) -> DataFrame:
     error = (
         F.when(F.col("response").isNull(), F.lit("null response"))
         .when(F.col("_env").isNull() | (F.col(f"_env.{_CORRUPT}").isNotNull() & items.isNull())
-              | ~_ends_as_object(F.col("response")), F.lit("not a complete JSON object"))
+              | ~_is_one_object(F.col("response")), F.lit("not a complete JSON object"))
         .when(~F.coalesce(desc.contains(SENSOR_SUCCESS_DESC), F.lit(False)),
               F.lit("desc does not report success"))
         .when(items.isNull(), F.lit("no array at list"))
@@ -177,18 +194,18 @@ def parse_sensor_polls(polls: DataFrame) -> DataFrame:
                       F.try_variant_get(matchnum_v, "$", "bigint"))
     return parsed.select(
         *[c for c in polls.columns if c != "response"],
-        F.when(error.isNull(), _parsed_items(items, _SENSOR_RECORD)).alias("items"),
+        F.when(error.isNull(), _parsed_items(items, _SENSOR_RECORD, "$.list")).alias("items"),
         matchnum.alias("matchnum"),
         error.alias("response_error"),
     )
 
 
-def _sensor_id(v: Column) -> Column:
-    """A JSON integer, or a text of decimal digits, as bigint; otherwise null."""
-    kind = F.schema_of_variant(v)
-    as_text = F.try_variant_get(v, "$", "string")
-    return (F.when(kind.rlike(_INTEGRAL_TYPE), F.try_variant_get(v, "$", "bigint"))
-            .when((kind == "STRING") & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("bigint")))
+def _sensor_id(text: Column) -> Column:
+    """A JSON integer, or a text of decimal digits, as bigint; otherwise null.
+
+    The number is judged as written, so ``5.0`` is not an integer.
+    """
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def sensor_records_with_status(parsed_polls: DataFrame) -> DataFrame:
