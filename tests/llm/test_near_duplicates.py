@@ -51,20 +51,24 @@ def rows():
     for _ in range(6):
         base = draw.choices(vocabulary, k=draw.choice([12, 60, 150, 400]))
         texts += [edited(draw, base, k % 7) for k in range(14)]
+    long = draw.choices(vocabulary, k=2100)
+    texts += [edited(draw, long[30 * k:], 12 * k) for k in range(8)]
     texts += [passage + " " + " ".join(draw.choices(vocabulary, k=draw.choice([5, 30, 200]))) for _ in range(25)]
     texts += [None, "", "  \t\n", "one", "ONE", "one two", "one two three four five", "One two\tthree four FIVE", "É é", "é é", "x " * 5000]
     draw.shuffle(texts)
     return list(enumerate(texts))
 
 
-def test_groups_equal_brute_force(spark, rows, monkeypatch):
+def test_groups_equal_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(df).collect()}
     assert got == expected_groups(rows)
 
 
+@pytest.mark.parametrize("long_set", [20, 100, 2048])
 @pytest.mark.parametrize("share", [0.0, 0.3, 1.0])
-def test_similar_sets_share_a_signature_whatever_is_frequent(rows, share):
+def test_similar_sets_share_a_signature_whatever_is_frequent(rows, monkeypatch, share, long_set):
+    monkeypatch.setattr(ngram_join, "LONG_SET", long_set)
     sets = [shingle_set(t) for _, t in rows]
     everything = np.unique(np.concatenate(sets))
     frequent = np.sort(np.random.default_rng(1).choice(everything, int(share * len(everything)), replace=False))
@@ -79,6 +83,23 @@ def test_similar_sets_share_a_signature_whatever_is_frequent(rows, share):
     assert similar > 20
 
 
+def test_long_sets_meet_when_similar_and_not_for_a_shared_passage():
+    draw = np.random.default_rng(7)
+    passage = draw.integers(0, 2**64, 60, dtype=np.uint64)
+    none = np.empty(0, np.uint64)
+    for size in (1700, 2048, 2049, 2600, 9000):
+        base = draw.integers(0, 2**64, size, dtype=np.uint64)
+        for kept in (0.8, 0.9, 0.999):  # a subset with exactly that similarity, and a set with as many members replaced
+            subset = np.sort(base[: -(-int(size * kept * 1000) // 1000) + 1])
+            swapped = size - int(size * (1 - kept) / (1 + kept))
+            other = np.sort(np.concatenate((base[:swapped], draw.integers(0, 2**64, size - swapped, dtype=np.uint64))))
+            for near in (subset, other):
+                assert np.intersect1d(signatures(np.sort(base), none), signatures(near, none)).size
+    long = [set(signatures(np.sort(np.append(passage, draw.integers(0, 2**64, 4000, dtype=np.uint64))), none).tolist())
+            for _ in range(40)]
+    assert sum(bool(a & b) for a, b in itertools.combinations(long, 2)) < 10
+
+
 def test_parity_bits_never_differ_more_than_the_sets(rows):
     sets = [shingle_set(t) for _, t in rows if t and t.strip()][:40]
     for a, b in itertools.combinations(sets, 2):

@@ -10,6 +10,12 @@ rare members and ``w_c`` members of class ``c`` in its prefix has a long enough
 prefix when ``r + sum(max(0, w_c - 1)) > m``: if a similar set shared no rare
 member and at most one member of each class, more than ``m`` would be missing.
 
+Long texts often share a passage and nothing else, so single shingles would
+bring most of them together.  All their shingles therefore count in
+combinations: they are dealt into more parts than two similar sets can have
+differing members, so at least one part is the same in both, and the contents
+of whole parts are indexed.
+
 Every pair that could be similar therefore meets under some signature, and
 the Jaccard similarity of the pairs is then computed from the whole texts.
 Groups of copies are not expanded into pairs: equal sets are one node, and
@@ -20,6 +26,7 @@ other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +46,11 @@ FREQUENT_SHINGLES = 1 << 20
 CLASS_SHARE = 16
 """A size lane from ``n`` shingles has ``n / CLASS_SHARE`` classes of frequent shingles."""
 SKETCH_WORDS = 16
+LONG_SET = 2048
+"""Pairs whose larger set has more shingles than this meet by the contents of whole parts."""
+LONG_LANE_STEP = 1.25
+SPARE_PARTS = 1.25
+"""Parts for each member in which two similar sets can differ; those of under two members are then seldom needed."""
 
 
 def _frequent_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +84,40 @@ def _lanes(size: int, min_percent: int) -> set[int]:
     return {size.bit_length(), (size * 100 // min_percent).bit_length()}
 
 
+def _long_lane(size: int) -> int:
+    return math.ceil(math.log(size / LONG_SET, LONG_LANE_STEP))
+
+
+def part_signatures(tokens: np.ndarray, lane: int, min_percent: int = MIN_PERCENT) -> np.ndarray:
+    """Hashes of the contents of the parts of a set, for pairs whose larger set is in this lane.
+
+    A similar set differs in at most ``differing`` members and so in no more
+    parts.  Parts of under two members are left out where more than that
+    number remain without them.
+    """
+    largest = math.ceil(LONG_SET * LONG_LANE_STEP ** lane) + 1
+    differing, most = ((n + largest) * (100 - min_percent) // (100 + min_percent) for n in (len(tokens), largest))
+    parts = math.ceil(most * SPARE_PARTS) + 1
+    members = np.bincount(((tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64), minlength=parts)
+    ends = np.cumsum(members)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens), dtype=np.uint64)))
+    contents = mix(sums[ends] - sums[ends - members] + mix(np.arange(parts, dtype=np.uint64) + np.uint64(lane << 40)))
+    least = next(n for n in (2, 1, 0) if np.count_nonzero(members >= n) > differing)
+    return contents[members >= least]
+
+
 def signatures(tokens: np.ndarray, frequent: np.ndarray, min_percent: int = MIN_PERCENT) -> np.ndarray:
     """The signatures of one shingle set; sets that reach the similarity share at least one."""
+    size, largest = len(tokens), len(tokens) * 100 // min_percent
+    out = [prefix_signatures(tokens, frequent, min_percent)] if size <= LONG_SET else []
+    if largest > LONG_SET:
+        lanes = range(_long_lane(max(size, LONG_SET + 1)), _long_lane(largest) + 1)
+        out += [part_signatures(tokens, lane, min_percent) for lane in lanes]
+    return np.concatenate(out)
+
+
+def prefix_signatures(tokens: np.ndarray, frequent: np.ndarray, min_percent: int = MIN_PERCENT) -> np.ndarray:
+    """Rare members of the prefix, and pairs of its frequent ones."""
     size = len(tokens)
     if not size:
         return tokens
