@@ -4,6 +4,7 @@ import datetime as dt
 import ipaddress
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.functions.ip import ipv4_to_long, is_internal
@@ -176,6 +177,22 @@ def test_hosted_domain_extraction(spark):
     assert got == [(1, 1, "a.example.com"), (1, 3, "b.example.org")]
 
 
+@pytest.mark.parametrize("html, domains", [
+    ("<ul class='ResultListWrap'><li class='ReLists'><div>1</div><div><a>a.example</a></div></li></ul>", [(1, "a.example")]),
+    ('<UL CLASS="ResultListWrap"><LI title=" class=x>" class=ReLists><b>n</b><DIV>1</DIV><i>-</i><DIV><p><A href=">">a.example</A></p></DIV>'
+     '<div><a>third</a></div></LI></UL>', [(1, "a.example")]),
+    ('<ul class="resultlistwrap"><li class="ReLists"><div>1</div><div><a>a.example</a></div></li></ul> ResultListWrap', []),
+    ('<ul class="ResultListWrap"><li class="ReLists"><div><div><a>x</a></div><div><a>y</a></div></div><div>no link</div>'
+     '<li class="ReLists"><div>2</div><div><br><a>b<i>.example</i></a></div></ul>', [(2, "b.example")]),
+    ('<ul class="ResultListWrap"><li class="ReLists"><div><ul><li class="ReLists"><div></div><div><a>inner</a></div></li></ul></div>'
+     '<!-- <div><a>old</a></div> --><div><a>a.example</a></div></li></ul>', [(1, "a.example")]),
+    ('</div></ul><ul class="ResultListWrap"><li class="ReLists"><div></div><div><a>open', [(1, "open")]),
+])
+def test_hosted_domains_follow_the_nesting(spark, html, domains):
+    pages = spark.createDataFrame([(1, "198.18.0.1", html)], "page_id bigint, ip string, html string")
+    assert sorted((r.position, r.domain) for r in extract_hosted_domains(pages).collect()) == domains
+
+
 def test_enrichment_fallbacks_and_latest_values(spark):
     domains = spark.createDataFrame([("a.com",), ("b.com",), ("B.com",)], "domain string")
     t0, t1 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
