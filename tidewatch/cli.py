@@ -5,7 +5,7 @@
     python -m tidewatch stream-alerts  --landing D --store S --checkpoint C [--audit A --live-logs L]
     python -m tidewatch stream-sensor  --landing D --allowlist A --store S --checkpoint C
     python -m tidewatch load-allowlist --lines A --out O
-    python -m tidewatch sql --store S --query "SELECT ... WHERE src_ip = :ip" --param ip=198.18.0.1 [--out O]
+    python -m tidewatch sql --store S --query "SELECT ... WHERE src_ip = :ip" --param ip=198.18.0.1 [--allowlist A] [--out O]
     python -m tidewatch report {blocklist,geo,logs,credentials,domains} --store S --out O
                                 [--hours H] [--as-of T] [--allowlist A] [--reveal]
                                 [--pages P --titles T --whois W [--blocklist B]]
@@ -102,6 +102,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--store", required=True)
     p.add_argument("--query", required=True)
     p.add_argument("--param", action="append", default=[], help="name=value, bound as :name")
+    p.add_argument("--allowlist", help="trusted-address lines, offered as the table allowlist")
     p.add_argument("--out", help="folder for the whole result, as Parquet; without it the rows are printed")
 
     p = sub.add_parser("load-allowlist")
@@ -144,7 +145,8 @@ def main(argv: list[str] | None = None) -> None:
         print(target)
     elif args.command == "sql":
         params = dict(p.split("=", 1) for p in args.param)
-        result = run_sql(spark, Store(args.store), args.query, params)
+        trusted = load_allowlist(read_landed_path(spark, args.allowlist, ALLOWLIST_LINES)) if args.allowlist else None
+        result = run_sql(spark, Store(args.store), args.query, params, trusted)
         if args.out:
             target = exports.new_export_dir(args.out)
             result.write.parquet(target)

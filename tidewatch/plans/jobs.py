@@ -54,7 +54,7 @@ def _sensor_events(spark: SparkSession, base: str) -> DataFrame:
     return feeds.read_sensor_events(read_landed(spark, base, "sensor_polls"))
 
 
-def _allowlist(spark: SparkSession, base: str) -> DataFrame:
+def allowlist_entries(spark: SparkSession, base: str) -> DataFrame:
     return lists.load_allowlist(read_landed(spark, base, "allowlist_lines"))
 
 
@@ -78,7 +78,7 @@ def stored_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stored_sensor(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    return split_sensor(_sensor_events(spark, base), _allowlist(spark, base))
+    return split_sensor(_sensor_events(spark, base), allowlist_entries(spark, base))
 
 
 def merged_weak(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +112,7 @@ def load_allowlist(spark, base):
         allowlist_rejects(spark, base).write.parquet(folder + "/allowlist_rejects")
         return folder
 
-    return exported(_allowlist(spark, base), "allowlist", write)
+    return exported(allowlist_entries(spark, base), "allowlist", write)
 
 
 def allowlist_rejects(spark, base):
@@ -196,7 +196,7 @@ def sensor_labels(spark, base):
 
 
 def route_sensor_events(spark, base):
-    return _route_sensor(_sensor_events(spark, base), _allowlist(spark, base)).select("poll_id", "position", "id", "route")
+    return _route_sensor(_sensor_events(spark, base), allowlist_entries(spark, base)).select("poll_id", "position", "id", "route")
 
 
 def sensor_event_count(spark, base):
@@ -273,17 +273,17 @@ def request_counts(spark, base):
 # --------------------------------------------------------------------------- allowlist
 
 def match_allowlist(spark, base):
-    return _match_allowlist(stored_attacks(spark, base), _allowlist(spark, base))
+    return _match_allowlist(stored_attacks(spark, base), allowlist_entries(spark, base))
 
 
 def attack_alerts_outside_allowlist(spark, base):
     attacks = stored_attacks(spark, base).select(*A.ATTACK_COLUMNS)
-    return outside_allowlist(attacks, _allowlist(spark, base), "src_ip").select(*A.ATTACK_COLUMNS)
+    return outside_allowlist(attacks, allowlist_entries(spark, base), "src_ip").select(*A.ATTACK_COLUMNS)
 
 
 def blocklist_outside_allowlist(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
     ips = R.distinct_sources(stored_attacks(spark, base), as_of, hours)
-    return exported(outside_allowlist(ips, _allowlist(spark, base), "ip").select("ip"), "blocklist", lines_of("ip"))
+    return exported(outside_allowlist(ips, allowlist_entries(spark, base), "ip").select("ip"), "blocklist", lines_of("ip"))
 
 
 # --------------------------------------------------------------------------- reports

@@ -12,18 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.plans.store import STORED_SCHEMAS, Store
 
 
-def register_store_views(spark: SparkSession, store: Store) -> list[str]:
-    """Register every stored table that exists; returns the view names."""
-    names = []
-    for table in STORED_SCHEMAS:
-        df = store.read(spark, table)
-        if df is not None:
-            df.createOrReplaceTempView(table)
-            names.append(table)
-    return names
-
-
-def run_sql(spark: SparkSession, store: Store, text: str, args: dict | None = None) -> DataFrame:
-    """Run the caller's SQL on the stored tables, with bound parameters."""
-    register_store_views(spark, store)
+def run_sql_on(spark: SparkSession, tables: dict[str, DataFrame], text: str, args: dict | None = None) -> DataFrame:
+    """Run the caller's SQL on the given tables, with bound parameters."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
     return spark.sql(text, args=args or {})
+
+
+def run_sql(spark: SparkSession, store: Store, text: str, args: dict | None = None,
+            allowlist: DataFrame | None = None) -> DataFrame:
+    """Run the caller's SQL on the stored tables, and on ``allowlist`` if given."""
+    tables = {name: store.read_or_empty(spark, name) for name in STORED_SCHEMAS}
+    return run_sql_on(spark, tables | ({} if allowlist is None else {"allowlist": allowlist}), text, args)
