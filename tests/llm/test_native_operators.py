@@ -46,6 +46,22 @@ def test_personal_data_equals_plain_patterns(spark):
     assert not found[13]  # a number of that form without a word that tells what it is
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example numbers from public documentation; the sentences are made up for the test.
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947",
+               "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = ["", " Please pay", " I paid", " 2024 was paid", " BIC", ", then", " and", " DE89370400440532013000"]
+    texts = [(f"To {n}{a}", n, a) for n in numbers for a in after]
+    df = spark.createDataFrame([(k, t) for k, (t, _, _) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [s.value for s in r.spans if s.kind == "iban"] for r in find_personal_data(df).collect()}
+    masked = {r.doc_id: r.text for r in mask_personal_data(df).collect()}
+    for k, (_, number, rest) in enumerate(texts):
+        assert found[k] == [number] + [numbers[0]] * (numbers[0] in rest)
+        assert masked[k] == f"To <IBAN>{rest.replace(numbers[0], '<IBAN>')}"
+    wrong = spark.createDataFrame([(0, "DE89370400440532013001 X"), (1, "DE893704004405320130 00X")], "doc_id long, text string")
+    assert not any(r.spans for r in find_personal_data(wrong).collect() for s in r.spans if s.kind == "iban")
+
+
 def test_masking_keeps_rows_and_columns(spark):
     df = spark.createDataFrame([(1, "me@x.org, 10.0.0.1", "a"), (None, None, "b"), (1, "me@x.org, 10.0.0.1", "a")],
                                "doc_id long, text string, spans string")

@@ -38,6 +38,17 @@ CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.5
 
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "AX DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE GG IE IM JE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+"""The length of a bank account number without spaces, and the country codes that prescribe it."""
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}+" for length, codes in IBAN_LENGTHS.items())
+
 # Possessive quantifiers and look-behinds keep matching linear on long runs of
 # digits or letters; the matches are those of the plain patterns.
 BASE_KINDS = (
@@ -53,7 +64,7 @@ BASE_KINDS = (
          "length(regexp_replace(m, '[^0-9]', '')) BETWEEN 9 AND 15", 0.6, r"phone|tel|call|mobile|fax|whatsapp"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
          "text RLIKE '[A-Z]{2}[0-9]{2} ?[A-Z0-9]'",
          "aggregate(split(concat(substring(replace(m, ' ', ''), 5), left(m, 4)), ''), 0, "
          "(a, c) -> if(c BETWEEN '0' AND '9', a * 10 + ascii(c) - 48, if(c = '', a, a * 100 + ascii(c) - 55)) % 97) = 1",
