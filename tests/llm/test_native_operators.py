@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,11 +95,29 @@ def test_fingerprints_follow_edits(spark):
 def test_a_fingerprint_is_of_the_smallest_numbered_kmers(spark):
     text = " ".join(random.Random(5).choices(["a", "b", "c", "d"], k=200))
     df = with_fingerprint(spark.createDataFrame([(text,)], "text string"), "text", "f")
-    parts = {m[0] for m in re.findall(r"(.)(....)", df.first().f)}
-    words = text.split()
-    hashed = spark.createDataFrame([tuple(words[i:i + 3]) for i in range(198)], "x string, y string, z string").select(
-        F.shiftrightunsigned(F.xxhash64("x", "y", "z"), 58).alias("bin")).distinct().collect()
-    assert parts == {chr(48 + r.bin) for r in hashed}
+    words, seen, rows = text.split(), Counter(), []
+    for i in range(198):
+        kmer = tuple(words[i:i + 3])
+        rows.append((i, *kmer, seen[kmer]))
+        seen[kmer] += 1
+    numbered = spark.createDataFrame(rows, "place int, x string, y string, z string, n int").select(
+        "place", F.shiftright(F.xxhash64(F.shiftright(F.xxhash64("x", "y", "z"), 28), "n"), 28).alias("h")).collect()
+    parts = defaultdict(list)
+    for r in numbered:
+        parts[(r.h >> 30) & 63].append((r.h & (1 << 36) - 1, r.place, r.h))
+    chosen = [(part, [h for _, _, h in sorted(sorted(found)[:2], key=lambda f: f[1])]) for part, found in parts.items()]
+    marks = spark.createDataFrame(chosen, "part int, h array<long>").select(
+        "part", F.expr("right(hex(if(size(h) = 1, hash(h[0]), hash(h[0], get(h, 1)))), 4)").alias("mark")).collect()
+    assert set(re.findall(r"(?s).{5}", df.first().f)) == {chr(48 + r.part) + r.mark for r in marks}
+
+
+def test_fingerprints_tell_how_often_a_passage_is_repeated(spark):
+    passage = " ".join(f"p{k}" for k in range(60)) + " "
+    df = spark.createDataFrame([(passage * 2, passage * 20, passage * 19)], "a string, b string, c string")
+    for name in "abc":
+        df = with_fingerprint(df, name, f"f{name}")
+    near = df.select(likeness("fa", "fb").alias("far"), likeness("fb", "fc").alias("close")).first()
+    assert near.far < 0.2 and near.close > 0.6
 
 
 @pytest.fixture(scope="module")

@@ -7,9 +7,10 @@ in which they stand in the text, give that part's mark.  Moving a passage
 changes the order and so the marks, which a plain set of k-mers would not
 show.
 
-Everything is built-in SQL functions on one row.  A k-mer's hash and place
-share one 64-bit number, so one sort of plain numbers brings the parts
-together, puts the smallest first and numbers repeated k-mers by place.
+Everything is built-in SQL functions on one row.  A hash and a place share one
+64-bit number, so one sort of plain numbers brings equal k-mers together by
+place, which numbers them.  Each k-mer is then hashed with its number, and a
+second sort brings the parts together and puts the smallest first.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 K = 3
 BINS = 64
 PLACE_BITS = 28
-"""Bits for a k-mer's place in the text; the other 36 hold its hash."""
+"""Bits for a k-mer's place in the text; the other 36 hold a hash."""
 
 _PLACE_MASK = (1 << PLACE_BITS) - 1
 _BIN = "shiftrightunsigned({}, 58)"
@@ -40,15 +41,21 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     df = df.withColumn("_kmers", F.expr(
         f"if(size(_words) = 0, CAST(array() AS ARRAY<BIGINT>), sort_array(transform("
         f"sequence(0, greatest(size(_words) - {K}, 0)), i -> (xxhash64({kmer}) & {~_PLACE_MASK}L) | i)))")).drop("_words")
+    identity = "shiftright({}, %d)" % PLACE_BITS
+    df = df.withColumn("_runs", F.expr(
+        f"if(size(_kmers) = 0, CAST(array() AS ARRAY<INT>), filter(sequence(0, size(_kmers) - 1), "
+        f"i -> i = 0 OR {identity.format('_kmers[i]')} <> {identity.format('_kmers[i - 1]')}))"))
+    df = df.withColumn("_kmers", F.expr(
+        "sort_array(flatten(transform(_runs, (s, r) -> transform("
+        "slice(_kmers, s + 1, coalesce(get(_runs, r + 1), size(_kmers)) - s), "
+        f"(k, n) -> (xxhash64({identity.format('k')}, n) & {~_PLACE_MASK}L) | (k & {_PLACE_MASK}L)))))")).drop("_runs")
     starts = (f"filter(sequence(0, size(_kmers) - 1), i -> i = 0 OR {_BIN.format('_kmers[i]')} <> {_BIN.format('_kmers[i - 1]')})")
     first, second = "_kmers[i]", "get(_kmers, i + 1)"
     paired = f"coalesce({_BIN.format(second)} = {_BIN.format(first)}, false)"
-    identity = "shiftright({}, %d)" % PLACE_BITS
-    repeated = f"if({identity.format(first)} = {identity.format(second)}, 1, 0)"
     ahead = f"({first} & {_PLACE_MASK}L) < ({second} & {_PLACE_MASK}L)"
     mark = (f"CASE WHEN NOT {paired} THEN hash({identity.format(first)}) "
-            f"WHEN {ahead} THEN hash({identity.format(first)}, {identity.format(second)}, {repeated}) "
-            f"ELSE hash({identity.format(second)}, {identity.format(first)}, {repeated}) END")
+            f"WHEN {ahead} THEN hash({identity.format(first)}, {identity.format(second)}) "
+            f"ELSE hash({identity.format(second)}, {identity.format(first)}) END")
     return df.withColumn(name, F.expr(
         f"if(size(_kmers) = 0, '', array_join(transform({starts}, i -> concat("
         f"char(CAST(48 + {_BIN.format(first)} AS INT)), right(lpad(hex({mark}), 16, '0'), 4))), ''))")).drop("_kmers")
