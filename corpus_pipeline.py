@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept and returns those it
 keeps, with the columns of ``documents``; the last one returns the drawn
-documents with their drawing probability.  Between stages the documents are
+documents, each as often as it was drawn.  Between stages the documents are
 written to the shared folder and read again, so a lost executor costs at most
 one stage's tasks.
 

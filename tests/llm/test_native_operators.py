@@ -168,3 +168,14 @@ def test_the_mix_is_near_its_budget_and_repeatable(spark):
     assert drawn.n_tokens.sum() == pytest.approx(total / 2, rel=0.05)
     assert set(drawn.doc_id) == set(mix(df).toPandas().doc_id)
     assert mix(df.limit(0)).count() == 0
+
+
+def test_the_drawn_tokens_meet_the_targets(spark):
+    rows = [(k, "word " * (5 + k % 20), "small" if k % 25 == 0 else "large", "en" if k % 3 else "de", "x" if k % 7 else "y") for k in range(20_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    wanted = {("source", "small"): 0.3, ("source", "large"): 0.7, ("lang", "en"): 0.5, ("lang", "de"): 0.5, ("topic", "x"): 0.6, ("topic", "y"): 0.4}
+    targets = spark.createDataFrame([(*k, v) for k, v in wanted.items()], "dimension string, value string, share double")
+    drawn = mix(df, F.col("topic"), targets).toPandas()
+    assert drawn.n_tokens.sum() == pytest.approx(sum(5 + k % 20 for k in range(20_000)) / 2, rel=0.05)
+    for (dimension, value), share in wanted.items():
+        assert drawn[drawn[dimension] == value].n_tokens.sum() / drawn.n_tokens.sum() == pytest.approx(share, abs=0.02)

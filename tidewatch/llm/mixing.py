@@ -3,9 +3,11 @@
 Documents are summed into cells (source, language, topic).  Iterative
 proportional fitting rakes the cells' token weights: it scales them to the
 target of one dimension after another until all targets hold.  Each cell then
-gets the probability that yields its weight in expectation, and each document
-is drawn by a hash of its id.  Everything is DataFrame operations; the
-documents themselves are read twice and never shuffled for the raking.
+gets the number of copies of its documents that yields its weight in
+expectation: whole copies of each, and one more of those drawn by a hash of
+their ids.  So cells with fewer tokens than their weight asks for are repeated.
+Everything is DataFrame operations; the documents themselves are read twice and
+never shuffled for the raking.
 """
 
 from __future__ import annotations
@@ -72,26 +74,20 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = TOLERANCE, max
 
 
 def sampling_rates(cells: DataFrame, token_share: float = TOKEN_SHARE) -> DataFrame:
-    """``cells`` with ``probability``, so that the expected tokens are ``token_share`` of all, dealt by ``weight``.
+    """``cells`` with ``copies``, so that the expected tokens are ``token_share`` of all, dealt by ``weight``.
 
-    A cell with fewer tokens than its weight asks for is taken whole, and
-    what it lacks is spread over the others by their weights.
+    ``copies`` is the expected number of times that each document is drawn;
+    it is over 1 where a cell has fewer tokens than its weight asks for.
     """
     budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    scale = budget
-    while True:
-        full = F.col("weight") * scale >= F.col("tokens")
-        taken, rest = cells.agg(F.sum(F.when(full, F.col("tokens"))), F.sum(F.when(~full, F.col("weight")))).first()
-        if not rest or (budget - (taken or 0)) / rest <= scale * (1 + 1e-9):
-            break
-        scale = (budget - (taken or 0)) / rest
-    rate = F.when(F.col("tokens") > 0, F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens"))).otherwise(0.0)
-    return cells.withColumn("probability", rate)
+    return cells.withColumn("copies", F.when(F.col("tokens") > 0, F.col("weight") * budget / F.col("tokens")).otherwise(0.0))
 
 
 def mix(docs: DataFrame, topic: Column | None = None, targets: DataFrame | None = None,
         token_share: float = TOKEN_SHARE, seed: int = 0) -> DataFrame:
-    """The sampled rows of ``docs`` with ``topic``, ``n_tokens`` and the ``probability`` with which each was drawn.
+    """The sampled rows of ``docs`` with ``topic``, ``n_tokens`` and ``copies``, the expected number of draws of each.
+
+    A row stands in the result as often as it was drawn.
 
     ``docs`` has ``doc_id, text, source, lang``; ``topic`` defaults to
     ``text_form()`` and ``targets`` to the corpus's flattened shares.  Nulls
@@ -103,14 +99,16 @@ def mix(docs: DataFrame, topic: Column | None = None, targets: DataFrame | None
     docs = docs.withColumn("n_tokens", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long"))
     cells = stored(docs.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "mix-cells")
     rates = sampling_rates(rake(cells, flattened_targets(cells) if targets is None else targets), token_share)
-    rates = stored(rates.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "probability"), "mix-rates")
+    rates = stored(rates.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "copies"), "mix-rates")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "n_tokens", F.lit(seed)), 11) / F.lit(float(1 << 53))
     same_cell = [docs[d].eqNullSafe(rates[f"_{d}"]) for d in DIMENSIONS]
-    return (docs.drop("probability").join(rates, same_cell[0] & same_cell[1] & same_cell[2])
-            .where((F.col("n_tokens") > 0) & (draw < F.col("probability"))).drop(*[f"_{d}" for d in DIMENSIONS]))
+    drawn = (docs.drop("copies").join(rates, same_cell[0] & same_cell[1] & same_cell[2])
+             .withColumn("_drawn", (F.floor("copies") + (draw < F.col("copies") - F.floor("copies")).cast("int")).cast("int"))
+             .where((F.col("n_tokens") > 0) & (F.col("_drawn") > 0)))
+    return drawn.withColumn("_drawn", F.explode(F.expr("sequence(1, _drawn)"))).drop("_drawn", *[f"_{d}" for d in DIMENSIONS])
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sample of ``documents`` with flattened shares of sources, languages and text forms."""
     drawn = mix(spark.read.parquet(table_path(sf_dir, "documents")))
-    return drawn.select("doc_id", *DIMENSIONS, "n_tokens", "probability")
+    return drawn.select("doc_id", *DIMENSIONS, "n_tokens", "copies")
