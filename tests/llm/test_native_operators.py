@@ -147,6 +147,25 @@ def test_overlaps_survive_replaced_words(spark, benchmark):
     assert benchmark_overlaps(df, table.limit(0)).count() == 0 and benchmark_overlaps(df.limit(0), table).count() == 0
 
 
+def test_no_run_with_four_fifths_unchanged_is_missed(spark):
+    draw = random.Random(4)
+    items = [[f"i{n}w{k}" for k in range(n)] for n in (50, 20, 15, 12)]
+    texts = [[w if k % 5 else "other" for k, w in enumerate(items[0])]]
+    expected = {(0, 0, 16, 20)}
+    for n in range(1, 401):
+        item = n % 4
+        length = min(20, len(items[item]))
+        start = draw.randrange(len(items[item]) - length + 1)
+        run = items[item][start:start + length]
+        for k in draw.sample(range(length), length // 5):
+            run[k] = f"other{k}"
+        texts.append([f"t{k}" for k in range(draw.randrange(30))] + run + ["end"] * draw.randrange(3))
+        expected.add((n, item, length - length // 5, length))
+    df = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    assert set(map(tuple, benchmark_overlaps(df, table).collect())) == expected
+
+
 def test_raking_meets_all_targets(spark):
     draw = random.Random(6)
     cells = [(f"s{a}", f"l{b}", f"t{c}", draw.randrange(1, 1000)) for a in range(4) for b in range(3) for c in range(2)]

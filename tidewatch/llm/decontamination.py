@@ -3,7 +3,7 @@
 A spaced seed looks at some positions of a short run of words and ignores the
 others, so it still matches when an ignored word was replaced.  The seeds of
 all benchmark items are joined with those of the texts, and around each hit
-the words are compared one by one.  Everything is built-in SQL functions.
+the words are compared one by one, in every run that contains it.  Everything is built-in SQL functions.
 
 Most positions of most texts match no seed.  A bit table of fixed size, made
 from the benchmark's seeds and tested inside the same expression that walks
@@ -20,12 +20,16 @@ from tidewatch.llm.bits import bit_table, may_contain
 from tidewatch.llm.components import stored
 from tidewatch.sources.tables import table_path
 
-MASKS = ("110110010111", "111010011011", "101101110101")
-"""Each mask covers a run of words; 1 marks the words that must agree."""
+MASKS = ("1111011", "110010111", "11000100111")
+"""Each mask covers a run of words; 1 marks the words that must agree.
+
+Together they miss nothing: wherever 4 of 20, 3 of 15 or 2 of 12 words are
+replaced, one of them still fits in somewhere.
+"""
 OVERLAP_WORDS = 20
 MIN_SHARED = 0.8
-SPAN = len(MASKS[0])
-ALWAYS = [k for k in range(SPAN) if all(m[k] == "1" for m in MASKS)]
+LEAST_WORDS = 12
+ALWAYS = [k for k, looks in enumerate(zip(*MASKS)) if set(looks) == {"1"}]
 """The positions at which all masks look."""
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+', 0)"
 
@@ -36,11 +40,17 @@ def _hashed_words(df: DataFrame) -> DataFrame:
 
 def _seed(mask: int) -> str:
     picked = ", ".join(f"words[i + {k}]" for k, c in enumerate(MASKS[mask]) if c == "1")
-    return f"xxhash64({mask}, {picked})"
+    return f"if(i + {len(MASKS[mask])} <= size(words), xxhash64({mask}, {picked}), NULL)"
 
 
 def _places() -> str:
-    return f"if(size(words) >= {SPAN}, sequence(0, size(words) - {SPAN}), CAST(array() AS ARRAY<INT>))"
+    return f"if(size(words) >= {LEAST_WORDS}, sequence(0, size(words) - {min(map(len, MASKS))}), CAST(array() AS ARRAY<INT>))"
+
+
+def _around(place: str) -> str:
+    """The words from ``OVERLAP_WORDS`` before a place to the last that a run with that place can reach."""
+    return (f"transform(sequence({place} - {OVERLAP_WORDS}, {place} + {OVERLAP_WORDS - 1}), "
+            "i -> if(i < 0, NULL, hash(get(words, i))))")
 
 
 def _seeds(df: DataFrame, keep: str) -> DataFrame:
@@ -61,17 +71,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored.  An item counts as repeated when some run of
     ``OVERLAP_WORDS`` of its words (the whole item, if it is shorter) stands
     in the text with at least ``MIN_SHARED`` of the words unchanged; case and
-    punctuation are ignored.  Items of under ``SPAN`` words are too short to
+    punctuation are ignored.  Items of under ``LEAST_WORDS`` words are too short to
     tell a leak from chance and are not searched for.  Null and empty texts
     repeat nothing; repeated rows and ids give one result row for each pair
     of ids, null ids included.
     """
     items = _hashed_words(benchmark.select("item_id", "text")).drop("text")
-    items = items.where(F.size("words") >= SPAN)
-    seeds = stored(_seeds(items, "true").select(
-        "item_id", F.col("hit.seed").alias("seed"),
-        F.expr(f"slice(words, least(hit.place, greatest(size(words) - {OVERLAP_WORDS}, 0)) + 1, {OVERLAP_WORDS})").alias("item_words"),
-        F.expr(f"hit.place - least(hit.place, greatest(size(words) - {OVERLAP_WORDS}, 0))").alias("back")).distinct(),
+    items = items.where(F.size("words") >= LEAST_WORDS)
+    length = f"least(size(words), {OVERLAP_WORDS})"
+    # Runs of the item that contain the place start from the first to the last of these places in "item_words".
+    seeds = stored(_seeds(items, "s.seed IS NOT NULL").select(
+        "item_id", F.col("hit.seed").alias("seed"), F.expr(_around("hit.place")).alias("item_words"),
+        F.expr(length).alias("compared_words"),
+        F.expr(f"greatest(0, hit.place - {length} + 1) - hit.place + {OVERLAP_WORDS}").alias("first"),
+        F.expr(f"least(hit.place, size(words) - {length}) - hit.place + {OVERLAP_WORDS}").alias("last")).distinct(),
         "benchmark-seeds")
     texts = _hashed_words(docs.select("doc_id", "text")).drop("text").withColumn("bits", bit_table(seeds.select("seed")))
     # Words that no item has cannot be part of an overlap; most places in a text end here.
@@ -79,11 +92,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = texts.withColumn("words", F.expr(f"transform(words, w -> if({may_contain('known', 'w')}, w, NULL))"))
     hits = _seeds(texts, may_contain("bits", "s.seed")).select(
         "doc_id", F.col("hit.seed").alias("seed"),
-        F.expr(f"transform(sequence(hit.place - {OVERLAP_WORDS}, hit.place + {OVERLAP_WORDS - 1}), "
-               "i -> if(i < 0, NULL, hash(get(words, i))))").alias("around"))
-    compared = hits.join(seeds, "seed").select(
-        "doc_id", "item_id", F.size("item_words").alias("compared_words"),
-        F.expr(f"size(filter(item_words, (w, k) -> hash(w) <=> around[{OVERLAP_WORDS} + k - back]))").alias("shared_words"))
+        F.expr(_around("hit.place")).alias("around"))
+    same = hits.join(seeds, "seed").withColumn("same", F.expr("zip_with(item_words, around, (a, b) -> coalesce(a = b, false))"))
+    same = same.where(F.expr(f"size(filter(same, x -> x)) >= {MIN_SHARED} * compared_words"))
+    compared = same.select("doc_id", "item_id", "compared_words", F.expr(
+        "array_max(transform(sequence(first, last), k -> size(filter(slice(same, k + 1, compared_words), x -> x))))").alias("shared_words"))
     good = compared.where(F.col("shared_words") >= MIN_SHARED * F.col("compared_words"))
     best = good.groupBy("doc_id", "item_id").agg(F.max(F.struct("shared_words", "compared_words")).alias("best"))
     return best.select("doc_id", "item_id", "best.shared_words", "best.compared_words")
