@@ -58,10 +58,24 @@ def test_alert_responses_are_judged_whole(spark):
 
 
 def test_sensor_ids_are_judged_as_written(spark):
-    ids = ["5", "5.0", '"7"', '"7.0"', "-3", '" 8"', "null"]
+    ids = ["5", "5.0", '"7"', '"7.0"', "-3", '" 8"', "null", '"-5"', "1" * 30]
     body = '{"desc": "update success", "list": [' + ", ".join(f'{{"id": {i}, "type": "t"}}' for i in ids) + "]}" + "\n" * 100
     got = {r.position: r.id for r in read_sensor_events(poll_rows(spark, SENSOR_POLLS, [body])).collect()}
-    assert got == {0: 5, 1: None, 2: 7, 3: None, 4: -3, 5: None, 6: None}
+    assert got == {0: 5, 1: None, 2: 7, 3: None, 4: -3, 5: None, 6: None, 7: None, 8: None}
+
+
+def test_parsing_time_grows_with_the_records(spark):
+    def seconds(n):
+        # Made up: the second element is a text that looks like an object, so element kinds are judged one by one.
+        record = {"事件ID(eventId)": "e", "事件名称(name)": "scan", "来源IP(srcAddress)": "198.18.0.9", "more": "x" * 300}
+        body = json.dumps({"code": 0, "data": {"data": [record, "{}"] + [record] * n}}, ensure_ascii=False)
+        polls = poll_rows(spark, ALERT_POLLS, [body])
+        start = time.monotonic()
+        assert read_alert_records(polls).select(F.count("event_id"), F.max("position")).first() == (n + 1, n + 1)
+        return time.monotonic() - start
+
+    seconds(100)
+    assert seconds(20_000) < 8 * seconds(5_000) + 5
 
 
 def test_stripping_a_long_text_is_fast(spark):

@@ -28,7 +28,8 @@ _ALERT_ENVELOPE = f"code variant, data struct<data: array<string>>, {_CORRUPT} s
 _ALERT_RECORD = ", ".join(f"{ddl_field(k)} string" for k, _ in ALERT_RECORD_KEYS) + f", {_CORRUPT} string"
 
 _SENSOR_ENVELOPE = f"desc string, detail variant, list array<string>, {_CORRUPT} string"
-_SENSOR_RECORD = "id string, " + ", ".join(f"{k} string" for k in SENSOR_RECORD_KEYS) + f", {_CORRUPT} string"
+# So is the sensor's ``id``, in which the number -5 is valid and the text "-5" is not.
+_SENSOR_RECORD = "id variant, " + ", ".join(f"{k} string" for k in SENSOR_RECORD_KEYS) + f", {_CORRUPT} string"
 
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -44,14 +45,14 @@ _QUOTED_OBJECT = r'"(?:\s|\\[nrt])*+(?:\{|\\u007[bB])'
 
 
 def _object_flags(path: str) -> Column:
-    """Which elements of the array at ``path`` are objects, or null where all that look like objects are.
+    """Which elements of the array at ``path`` are objects, or an empty array where all that look like objects are.
 
     Elements are read as texts, in which an object and a string that holds
     one look alike.  Only a response with such a string is parsed again.
     """
     elements = F.try_variant_get(F.try_parse_json("response"), path, "array<variant>")
-    return F.when(F.col("response").rlike(_QUOTED_OBJECT),
-                  F.transform(elements, lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))))
+    flags = F.transform(elements, lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+    return F.coalesce(F.when(F.col("response").rlike(_QUOTED_OBJECT), flags), F.array().cast("array<boolean>"))
 
 
 def _variant_is_number(v: Column) -> Column:
@@ -71,11 +72,14 @@ def rows_where(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def _parsed_items(items: Column, record_ddl: str, path: str) -> Column:
-    """Each raw element text with its parse, computed once before the rows are generated."""
-    flags = _object_flags(path)
-    return F.transform(items, lambda e, i: F.struct(
+    """Each raw element text with its parse, computed once before the rows are generated.
+
+    The flags are an argument beside the elements, not a part of the function:
+    inside it, the whole response would be searched again for every element.
+    """
+    return F.zip_with(items, _object_flags(path), lambda e, flag: F.struct(
         e.alias("raw"), F.from_json(e, record_ddl, _JSON_OPTIONS).alias("rec"),
-        F.coalesce(F.get(flags, i), F.lit(True)).alias("may_be_object")))
+        F.coalesce(flag, F.lit(True)).alias("may_be_object")))
 
 
 def _explode_items(parsed_polls: DataFrame, keep: list[str]) -> DataFrame:
@@ -200,12 +204,14 @@ def parse_sensor_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def _sensor_id(text: Column) -> Column:
+def _sensor_id(value: Column) -> Column:
     """A JSON integer, or a text of decimal digits, as bigint; otherwise null.
 
-    The number is judged as written, so ``5.0`` is not an integer.
+    The number is judged as written, so ``5.0`` is not an integer.  Only a
+    number may have a sign.
     """
-    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"^[0-9]+\z")), text.try_cast("bigint"))
 
 
 def sensor_records_with_status(parsed_polls: DataFrame) -> DataFrame:
@@ -214,7 +220,7 @@ def sensor_records_with_status(parsed_polls: DataFrame) -> DataFrame:
     out = rows.select(
         *keep, "position", "is_object",
         _sensor_id(F.col("_record.id")).alias("id"),
-        F.col("_record.id").isNull().alias("id_missing"),
+        (F.col("_record.id").isNull() | F.is_variant_null("_record.id")).alias("id_missing"),
         *[F.col("_record").getField(k).alias(k) for k in SENSOR_RECORD_KEYS],
     )
     return out.withColumn("event_time", parse_wall_time("happentime"))
