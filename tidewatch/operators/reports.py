@@ -42,15 +42,32 @@ def source_locations(attacks: DataFrame, as_of, hours: int) -> DataFrame:
     return first.select(F.col("src_ip").alias("ip"), "f.longitude", "f.latitude", "f.geo_address")
 
 
-def exported_counts(requests: DataFrame, as_of, hours: int) -> DataFrame:
-    """Requests in the window for every source ever logged, zeros included."""
-    return requests.groupBy("src_ip").agg(
-        F.count_if(in_window("event_time", as_of, hours)).cast("bigint").alias("requests"))
+def daily_sources(attacks: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each source and event date its stored alerts and requests, and where its first stored alert placed it."""
+    first = F.struct("polled_at", "poll_id", "position", "longitude", "latitude", "geo_address")
+    rows = attacks.select("event_date", "src_ip", F.lit(1).alias("alert"), first.alias("first")).unionByName(
+        requests.select("event_date", "src_ip", F.lit(0).alias("alert")), allowMissingColumns=True)
+    return rows.groupBy("event_date", "src_ip").agg(
+        F.sum("alert").alias("alerts"), F.sum(1 - F.col("alert")).alias("requests"), F.min("first").alias("first")
+    ).select("event_date", "src_ip", "alerts", "requests", "first.*")
 
 
-def export_totals(requests: DataFrame, as_of, hours: int) -> DataFrame:
+def exported_counts(requests: DataFrame, as_of, hours: int, logged: DataFrame | None = None) -> DataFrame:
+    """Requests in the window for every source ever logged, zeros included.
+
+    With ``logged (src_ip)``, the sources that were ever logged as the daily
+    summary knows them, only the requests of the window's dates are read.
+    """
+    if logged is None:
+        return requests.groupBy("src_ip").agg(
+            F.count_if(in_window("event_time", as_of, hours)).cast("bigint").alias("requests"))
+    counts = in_time_window(requests, as_of, hours).groupBy("src_ip").agg(F.count("*").alias("requests"))
+    return logged.distinct().join(counts, "src_ip", "left").select("src_ip", F.coalesce("requests", F.lit(0)).alias("requests"))
+
+
+def export_totals(requests: DataFrame, as_of, hours: int, logged: DataFrame | None = None) -> DataFrame:
     """Sources ever logged, sources active in the window, requests in the window (one row)."""
-    counts = exported_counts(requests, as_of, hours)
+    counts = exported_counts(requests, as_of, hours, logged)
     return counts.agg(
         F.count(F.lit(1)).cast("bigint").alias("sources_total"),
         F.count_if(F.col("requests") > 0).cast("bigint").alias("sources_active"),

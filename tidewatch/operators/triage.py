@@ -41,31 +41,44 @@ def coverage_gaps(polls: DataFrame) -> DataFrame:
 
 
 def alert_evidence(attacks: DataFrame, requests: DataFrame, hours: int = 1) -> DataFrame:
-    """For each stored alert the attacker's requests less than ``hours`` away, those to the target, and those answered there.
-
-    Requests are first counted by second and target, and alerts meet only
-    the counts of the hours that their window touches.
+    """For each stored alert the attacker's requests less than ``hours`` away, those to the target, and those answered there."""
+    low, high = (F.col("event_time") + sign * F.make_dt_interval(F.lit(0), F.lit(hours)) for sign in (-1, 1))
+    alerts = attacks.select("event_id", "src_ip", "dst_ip", low.alias("low"), high.alias("high"))
+    answered = F.col("status").between(200, 299)
+    times = requests.where("event_time IS NOT NULL").select(
+        "src_ip", "dst_ip", F.col("event_time").alias("time"), F.lit(1).alias("requests"), F.lit(1).alias("target_requests"),
+        F.coalesce(answered, F.lit(False)).cast("int").alias("succeeded"))
+    columns = ["requests", "target_requests", "succeeded"]
+    found = _sums_between(alerts, times, ["src_ip"], columns[:1]).unionByName(
+        _sums_between(alerts, times, ["src_ip", "dst_ip"], columns[1:]), allowMissingColumns=True)
+    none = attacks.select("event_id", *[F.lit(0).cast("long").alias(c) for c in columns])
+    return found.unionByName(none).groupBy("event_id").agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def _sums_between(spans: DataFrame, events: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Terms by ``event_id`` that add up to the sums of ``columns`` over the events of equal ``keys`` strictly between ``low`` and ``high``.
+
+    No span meets single events: the sum is that of the whole hours from the one
+    of ``low`` to the one before that of ``high``, less the running total of the
+    first up to ``low``, plus the running total of the last before ``high``.
     """
     def hour(time):
         return F.floor(to_epoch(time, 0) / 3600).cast("long")
 
-    counts = requests.where("event_time IS NOT NULL").groupBy("src_ip", "dst_ip", "event_time").agg(
-        F.count("*").alias("n"), F.count_if(F.col("status").between(200, 299)).alias("answered"))
-    counts = counts.select("src_ip", hour(F.col("event_time")).alias("hour"), F.col("dst_ip").alias("asked"),
-                           F.col("event_time").alias("asked_at"), "n", "answered")
-    reach = F.make_dt_interval(F.lit(0), F.lit(hours))
-    low, high = F.col("event_time") - reach, F.col("event_time") + reach
-    alerts = attacks.select("event_id", "src_ip", "dst_ip", "event_time",
-                            F.explode_outer(F.sequence(hour(low), hour(high))).alias("hour"))
-    inside = (F.col("asked_at") > low) & (F.col("asked_at") < high)
-    at_target = inside & (F.col("asked") == F.col("dst_ip"))
-
-    def total(condition, column):
-        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
-
-    return alerts.join(counts, ["src_ip", "hour"], "left").groupBy("event_id").agg(
-        total(inside, "n").alias("requests"), total(at_target, "n").alias("target_requests"),
-        total(at_target, "answered").alias("succeeded"))
+    by_time = events.groupBy(*keys, "time").agg(*[F.sum(c).alias(c) for c in columns]).withColumn("hour", hour(F.col("time")))
+    by_hour = by_time.groupBy(*keys, "hour").agg(*[F.sum(c).alias(c) for c in columns])
+    hours = spans.select("event_id", *keys, F.explode(F.sequence(hour(F.col("low")), hour(F.col("high")))).alias("hour"),
+                         hour(F.col("high")).alias("last")).where("hour < last")
+    whole = hours.join(by_hour, [*keys, "hour"]).select("event_id", *columns)
+
+    # At equal times a span's end comes before the events and its start after them.
+    ends = F.explode(F.array(F.struct(F.col("high").alias("time"), F.lit(0).alias("place"), F.lit(1).alias("sign")),
+                             F.struct(F.col("low").alias("time"), F.lit(2).alias("place"), F.lit(-1).alias("sign"))))
+    points = spans.where("low IS NOT NULL").select("event_id", *keys, ends.alias("end")).select("event_id", *keys, "end.*")
+    line = by_time.withColumn("place", F.lit(1)).unionByName(points.withColumn("hour", hour(F.col("time"))), allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "hour").orderBy("time", "place").rowsBetween(Window.unboundedPreceding, 0)
+    totals = line.select("event_id", "sign", *[F.sum(c).over(so_far).alias(c) for c in columns]).where("sign IS NOT NULL")
+    return whole.unionByName(totals.select("event_id", *[(F.col("sign") * F.col(c)).alias(c) for c in columns]))
 
 
 def blocklist_changes(current: DataFrame, published: DataFrame, seen: DataFrame, allowlist: DataFrame) -> DataFrame:

@@ -1,58 +1,66 @@
 """Report writers.
 
-An export never deletes anything: each run writes a new folder under the
-given output folder, named by its UTC start time (plus a short unique
-suffix), so the newest folder is the current export and replaces the
-previous one for readers.  Each writer returns the folder it wrote.
+Every report has one place.  Each run writes a new folder there and then
+becomes the current export (see ``runs``), which replaces the previous one
+for readers at once and whole.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.session import fresh_dir
+from tidewatch.plans.runs import current_run, publish, run_folder, run_name
+from tidewatch.session import shared_dir
 
 
-def run_name() -> str:
-    """A new name that sorts by time."""
-    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+def export(spark: SparkSession, place: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder of ``place``, make it the current export, and return it."""
+    run = run_name()
+    folder = run_folder(place, run)
+    write(folder)
+    publish(spark, place, run)
+    return folder
 
 
-def new_export_dir(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}/{run_name()}"
+def export_place(spark: SparkSession, name: str) -> str:
+    """Where the report jobs export the report of this name."""
+    return f"{shared_dir(spark)}/exports/{name}"
 
 
-def exported(rows: DataFrame, name: str, write: Callable[[DataFrame, str], str]) -> DataFrame:
-    """Compute ``rows`` once, export them with ``write`` under the shared folder, and return them.
+def current_export(spark: SparkSession, name: str) -> str | None:
+    """The folder of the latest complete export of a report job, or None; the rows lie beside it in ``rows``."""
+    folder = current_run(spark, export_place(spark, name))
+    return None if folder is None else folder + "/export"
+
+
+def exported(rows: DataFrame, name: str, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Compute ``rows`` once, export them with ``write`` to the report's place, and return them.
 
     The rows are kept beside the export as a table, so reading the returned
     DataFrame does not compute them again.
     """
-    spark, folder = rows.sparkSession, fresh_dir(rows.sparkSession, name)
-    rows.write.parquet(folder + "/rows")
-    kept = spark.read.schema(rows.schema).parquet(folder + "/rows")
-    write(kept, folder + "/export")
-    return kept
+    spark = rows.sparkSession
+
+    def fill(folder: str) -> None:
+        rows.write.parquet(folder + "/rows")
+        write(spark.read.schema(rows.schema).parquet(folder + "/rows"), folder + "/export")
+
+    folder = export(spark, export_place(spark, name), fill)
+    return spark.read.schema(rows.schema).parquet(folder + "/rows")
 
 
-def write_lines(df: DataFrame, col: str, out_dir: str) -> str:
+def write_lines(df: DataFrame, col: str, target: str) -> None:
     """One text output of the given column, one value per line."""
-    target = new_export_dir(out_dir)
     df.select(col).write.text(target)
-    return target
 
 
-def write_geo_csv(geo: DataFrame, out_dir: str) -> str:
+def write_geo_csv(geo: DataFrame, target: str) -> None:
     """Four-column CSV without header: ip, longitude, latitude, geo_address."""
-    target = new_export_dir(out_dir)
     (geo.select("ip", "longitude", "latitude", "geo_address").write
      .option("header", "false").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(target))
-    return target
 
 
 def write_outputs(lines: DataFrame, outputs: list[str], order: list[str], target: str) -> None:
@@ -69,8 +77,6 @@ def write_outputs(lines: DataFrame, outputs: list[str], order: list[str], target
      .select(*outputs, "line").write.partitionBy(*outputs).text(target))
 
 
-def write_per_source(lines: DataFrame, order_cols: list[str], out_dir: str) -> str:
+def write_per_source(lines: DataFrame, order_cols: list[str], target: str) -> None:
     """One text output per attacker address (``src_ip=<ip>/part-*``), lines in ingest order."""
-    target = new_export_dir(out_dir)
     write_outputs(lines, ["src_ip"], order_cols, target)
-    return target

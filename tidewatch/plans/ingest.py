@@ -8,16 +8,17 @@ keys are read afresh on every call, so a replayed batch adds nothing.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators.alerts import alert_decisions, attacks_of, batch_attackers, weak_of
 from tidewatch.operators.reports import live_log_lines
-from tidewatch.operators.sensor import split_sensor
+from tidewatch.operators.sensor import sensor_attacks_of, sensor_decisions, sensor_weak_of
 from tidewatch.operators.traffic import received_between, store_requests
-from tidewatch.plans.exports import run_name, write_outputs
+from tidewatch.plans.exports import write_outputs
+from tidewatch.plans.runs import computed_once, if_present, run_folder, run_name
 from tidewatch.plans.store import Store, append_new, stored_matches
+from tidewatch.plans.summary import update_summary
 from tidewatch.sources.feeds import (alert_records_with_status, alert_rejects_of, parse_alert_polls,
                                      parse_sensor_polls, read_http_audit, sensor_records_with_status,
                                      sensor_rejects_of)
@@ -38,10 +39,12 @@ def _prior_weak(spark: SparkSession, store: Store, records: DataFrame) -> DataFr
 
 
 def ingest_alert_batch(spark: SparkSession, polls: DataFrame, store: Store,
-                       audit: DataFrame | None = None, live_log_dir: str | None = None) -> None:
+                       audit: DataFrame | None = None, live_log_dir: str | None = None, summarise: bool = True) -> None:
     """Route and store one batch of alert polls; optionally back-fill the attackers' requests.
 
-    Order of appends: rejects, attack alerts, weak credentials, HTTP logs.
+    Without ``summarise`` the daily summary is left as it is, for a store that no report over long history will read.
+
+    Order of appends: rejects, attack alerts, weak credentials, HTTP logs, summary.
     Attack alerts go before weak credentials because an attack is checked
     against the findings of earlier polls only; with that order a replayed
     batch can never see its own findings as earlier ones.
@@ -51,7 +54,7 @@ def ingest_alert_batch(spark: SparkSession, polls: DataFrame, store: Store,
         append_new(spark, store, "alert_rejects", alert_rejects_of(parsed), REJECT_KEY)
         records = alert_records_with_status(parsed).where("is_object")
         prior_weak = _prior_weak(spark, store, records)
-        decisions = alert_decisions(records, prior_weak)
+        decisions = computed_once(alert_decisions(records, prior_weak), "alert-decisions")
         append_new(spark, store, "attack_alerts", attacks_of(decisions), ["event_id"])
         findings = weak_of(decisions).withColumn("feed", F.lit(ALERT_FEED))
         append_new(spark, store, "weak_credentials", findings, FINDING_KEY)
@@ -60,9 +63,11 @@ def ingest_alert_batch(spark: SparkSession, polls: DataFrame, store: Store,
             if low is not None:
                 attackers = batch_attackers(records, prior_weak, keep=("polled_at", "look_back_hours"))
                 requests = store_requests(attackers, read_http_audit(received_between(audit, low, high)))
-                append_new(spark, store, "http_logs", requests, ["event_id"])
+                append_new(spark, store, "http_logs", computed_once(requests, "requests"), ["event_id"])
                 if live_log_dir:
                     write_live_logs(requests_of_polls(spark, store, polls), live_log_dir)
+        if summarise:
+            update_summary(spark, store, _dates_of(records, polls))
     finally:
         parsed.unpersist()
 
@@ -71,6 +76,12 @@ def _window_start():
     return F.col("polled_at") - F.make_dt_interval(F.lit(0), F.greatest("look_back_hours", F.lit(0)))
 
 
+def _dates_of(records: DataFrame, polls: DataFrame) -> DataFrame:
+    """The event dates of which these polls can have stored alerts or requests."""
+    windows = F.explode(F.sequence(F.to_date(_window_start()), F.to_date("polled_at"))).alias("event_date")
+    return records.select(F.to_date("event_time").alias("event_date")).unionByName(polls.select(windows))
+
+
 def requests_of_polls(spark: SparkSession, store: Store, polls: DataFrame) -> DataFrame:
     """The stored HTTP-log rows that these polls stored, read back from the table.
 
@@ -87,12 +98,8 @@ def requests_of_polls(spark: SparkSession, store: Store, polls: DataFrame) -> Da
 def live_log_index(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(poll_id, run)``: the folder ``run=<run>`` under ``out_dir`` that holds each poll's live logs."""
     path = f"{out_dir.rstrip('/')}/_index"
-    try:
-        return spark.read.schema(LIVE_LOG_INDEX).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], LIVE_LOG_INDEX)
-        raise
+    index = if_present(lambda: spark.read.schema(LIVE_LOG_INDEX).parquet(path))
+    return spark.createDataFrame([], LIVE_LOG_INDEX) if index is None else index
 
 
 def read_live_logs(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -117,7 +124,7 @@ def write_live_logs(requests: DataFrame, out_dir: str) -> None:
     new = requests.join(live_log_index(spark, out_dir).select("poll_id").distinct(), "poll_id", "left_anti")
     lines = live_log_lines(new.withColumn("_order", F.struct("polled_at", "poll_id", "audit_seq")))
     run = run_name()
-    write_outputs(lines, ["poll_id", "src_ip"], ["_order"], f"{out_dir.rstrip('/')}/run={run}")
+    write_outputs(lines, ["poll_id", "src_ip"], ["_order"], run_folder(out_dir, run))
     new.select("poll_id").distinct().withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/_index")
 
 
@@ -127,9 +134,9 @@ def ingest_sensor_batch(spark: SparkSession, polls: DataFrame, store: Store, all
     try:
         append_new(spark, store, "sensor_rejects", sensor_rejects_of(parsed), REJECT_KEY)
         events = sensor_records_with_status(parsed).where("is_object")
-        attacks, weak = split_sensor(events, load_allowlist(allowlist_lines))
-        append_new(spark, store, "sensor_alerts", attacks, ["event_id"])
-        findings = weak.withColumn("feed", F.lit(SENSOR_FEED))
+        decisions = computed_once(sensor_decisions(events, load_allowlist(allowlist_lines)), "sensor-decisions")
+        append_new(spark, store, "sensor_alerts", sensor_attacks_of(decisions), ["event_id"])
+        findings = sensor_weak_of(decisions).withColumn("feed", F.lit(SENSOR_FEED))
         append_new(spark, store, "weak_credentials", findings, FINDING_KEY)
     finally:
         parsed.unpersist()

@@ -22,15 +22,20 @@ from tidewatch.operators.enrichment import domain_report, enrich_domains as _enr
 from tidewatch.operators.routing import default_geo as _default_geo
 from tidewatch.operators.routing import route_alerts as _route_alerts
 from tidewatch.operators.routing import sensor_labels as _sensor_labels
-from tidewatch.operators.sensor import SENSOR_ALERT_COLUMNS, route_sensor_events as _route_sensor, split_sensor
+from tidewatch.operators.sensor import SENSOR_ALERT_COLUMNS, sensor_attacks_of, sensor_decisions, sensor_weak_of, split_sensor
+from tidewatch.operators.sensor import route_sensor_events as _route_sensor
 from tidewatch.operators.traffic import HTTP_LOG_COLUMNS
 from tidewatch.operators import traffic as TR
 from tidewatch.plans.ingest import ALERT_FEED, SENSOR_FEED, ingest_alert_batch, ingest_sensor_batch
-from tidewatch.plans.exports import exported, write_geo_csv, write_lines, write_per_source
-from tidewatch.plans.store import Store
+from tidewatch.plans.compaction import compact, stored_files
+from tidewatch.plans.exports import exported, write_geo_csv, write_lines, write_outputs, write_per_source
+from tidewatch.plans.runs import computed_once
+from tidewatch.plans.store import EVENT_TABLES, Store
+from tidewatch.plans.summary import read_summary
 from tidewatch.session import fresh_dir
 from tidewatch.sources import feeds, lists, pages
 from tidewatch.sources.tables import read_landed, stream_source, table_path
+from tidewatch.streaming.dedup import read_deduplicated, start_bounded_dedup
 from tidewatch.streaming.ingest import start_alert_ingest, start_sensor_ingest
 
 # Reporting cut-off of the landed snapshot and the report look-back.
@@ -41,13 +46,16 @@ EPOCH_UTC_OFFSET_HOURS = 8
 # Attacker address of the single-source log query.
 LOG_SOURCE_IP = "198.18.7.23"
 
+INGEST_ORDER = ["polled_at", "poll_id", "audit_seq"]
 MERGED_WEAK_COLUMNS = ["event_id", "feed", "src_ip", "dst_ip", "service", "user_name", "password", "event_time"]
 
 
 # --------------------------------------------------------------------------- shared inputs
 
 def _alert_records(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.read_alert_records(read_landed(spark, base, "alert_polls"), extra=("look_back_hours",))
+    """The parsed alert records, for jobs that need them more than once."""
+    return computed_once(feeds.read_alert_records(read_landed(spark, base, "alert_polls"), extra=("look_back_hours",)),
+                         "alert-records")
 
 
 def _sensor_events(spark: SparkSession, base: str) -> DataFrame:
@@ -64,7 +72,7 @@ def _audit(spark: SparkSession, base: str) -> DataFrame:
 
 def stored_alerts(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """The attack-alert and alert weak-credential tables an ingest of ``base`` stores."""
-    return A.split_alerts(_alert_records(spark, base))
+    return A.split_alerts(read_alert_records(spark, base))
 
 
 def stored_attacks(spark: SparkSession, base: str) -> DataFrame:
@@ -73,8 +81,11 @@ def stored_attacks(spark: SparkSession, base: str) -> DataFrame:
 
 def stored_requests(spark: SparkSession, base: str) -> DataFrame:
     """The HTTP log table an ingest of ``base`` stores (with its ordering columns)."""
-    attackers = A.batch_attackers(_alert_records(spark, base), keep=("polled_at", "look_back_hours"))
-    return TR.store_requests(attackers, _audit(spark, base))
+    return _requests_of(_alert_records(spark, base), _audit(spark, base))
+
+
+def _requests_of(records: DataFrame, audit: DataFrame) -> DataFrame:
+    return TR.store_requests(A.batch_attackers(records, keep=("polled_at", "look_back_hours")), audit)
 
 
 def stored_sensor(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -82,11 +93,31 @@ def stored_sensor(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]
 
 
 def merged_weak(spark: SparkSession, base: str) -> DataFrame:
-    alert_weak = stored_alerts(spark, base)[1].withColumn("feed", F.lit(ALERT_FEED))
-    sensor_weak = stored_sensor(spark, base)[1].withColumn("feed", F.lit(SENSOR_FEED))
+    return _merged(stored_alerts(spark, base)[1], stored_sensor(spark, base)[1])
+
+
+def _merged(alert_weak: DataFrame, sensor_weak: DataFrame) -> DataFrame:
+    alert_weak, sensor_weak = alert_weak.withColumn("feed", F.lit(ALERT_FEED)), sensor_weak.withColumn("feed", F.lit(SENSOR_FEED))
     return alert_weak.select(*MERGED_WEAK_COLUMNS).unionByName(sensor_weak.select(*MERGED_WEAK_COLUMNS))
 
 
+def stored_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
+    """The named tables that an ingest of ``base`` stores, each computed once and each feed parsed once."""
+    made = {}
+    if {"attack_alerts", "weak_credentials", "http_logs"} & set(names):
+        records = _alert_records(spark, base)
+        decisions = computed_once(A.alert_decisions(records), "alert-decisions")
+        made["attack_alerts"] = A.attacks_of(decisions)
+        if "http_logs" in names:
+            made["http_logs"] = computed_once(_requests_of(records, _audit(spark, base)), "http-logs")
+    if {"sensor_alerts", "weak_credentials"} & set(names):
+        routed = computed_once(sensor_decisions(_sensor_events(spark, base), allowlist_entries(spark, base)), "sensor-decisions")
+        made["sensor_alerts"] = sensor_attacks_of(routed)
+        if "weak_credentials" in names:
+            made["weak_credentials"] = _merged(A.weak_of(decisions), sensor_weak_of(routed))
+    return [made[name] for name in names]
+
+
 # --------------------------------------------------------------------------- readers
 
 def read_alert_records(spark, base):
@@ -110,7 +141,6 @@ def load_allowlist(spark, base):
     def write(rows, folder):
         rows.write.parquet(folder + "/allowlist")
         allowlist_rejects(spark, base).write.parquet(folder + "/allowlist_rejects")
-        return folder
 
     return exported(allowlist_entries(spark, base), "allowlist", write)
 
@@ -208,14 +238,14 @@ def sensor_event_count(spark, base):
 def ingest_alert_polls(spark, base):
     """Run the alert ingest into a fresh store; return the stored attack alerts."""
     store = Store(fresh_dir(spark, "store"))
-    ingest_alert_batch(spark, read_landed(spark, base, "alert_polls"), store)
+    ingest_alert_batch(spark, read_landed(spark, base, "alert_polls"), store, summarise=False)
     return store.read(spark, "attack_alerts").select(*A.ATTACK_COLUMNS)
 
 
 def ingest_weak_credentials(spark, base):
     """Run the alert ingest into a fresh store; return the stored alert weak credentials."""
     store = Store(fresh_dir(spark, "store"))
-    ingest_alert_batch(spark, read_landed(spark, base, "alert_polls"), store)
+    ingest_alert_batch(spark, read_landed(spark, base, "alert_polls"), store, summarise=False)
     return store.read(spark, "weak_credentials").where(F.col("feed") == ALERT_FEED).select(*A.WEAK_COLUMNS)
 
 
@@ -223,7 +253,7 @@ def ingest_attacker_traffic(spark, base):
     """Run the alert ingest with attacker back-fill into a fresh store; return the stored requests."""
     store = Store(fresh_dir(spark, "store"))
     ingest_alert_batch(spark, read_landed(spark, base, "alert_polls"), store,
-                       audit=read_landed(spark, base, "http_audit"), live_log_dir=store.path("live_logs"))
+                       audit=read_landed(spark, base, "http_audit"), live_log_dir=store.path("live_logs"), summarise=False)
     return store.read(spark, "http_logs").select(*HTTP_LOG_COLUMNS)
 
 
@@ -243,6 +273,41 @@ def ingest_sensor_weak_credentials(spark, base):
     return store.read(spark, "weak_credentials").where(F.col("feed") == SENSOR_FEED).select(*A.WEAK_COLUMNS)
 
 
+def compact_stored_tables(spark, base, appends=2):
+    """Ingest the landed polls in several appends, merge the small files these leave, and return the files of each date."""
+    store = Store(fresh_dir(spark, "store"))
+    ingest_in_parts(spark, base, store, appends, summarise=False)
+    for table in EVENT_TABLES:
+        compact(spark, store, table)
+    return stored_files(spark, store)
+
+
+def ingest_in_parts(spark, base, store, parts, **options):
+    """Ingest the polls of both feeds in order of time, so many at a time that there are ``parts`` ingests of each."""
+    audit, allowlist = read_landed(spark, base, "http_audit"), read_landed(spark, base, "allowlist_lines")
+    for name in ("alert_polls", "sensor_polls"):
+        polls = read_landed(spark, base, name)
+        shares = [k / parts for k in range(1, parts)]
+        limits = polls.agg(F.percentile_approx(F.unix_micros(F.col("polled_at").cast("timestamp")), shares, 10_000)).first()[0] or []
+        part = F.lit(0)
+        for limit in limits:
+            part = part + (F.unix_micros(F.col("polled_at").cast("timestamp")) > limit).cast("int")
+        for k in range(parts):
+            some = polls.where(part == k)
+            if name == "alert_polls":
+                ingest_alert_batch(spark, some, store, audit=audit, **options)
+            else:
+                ingest_sensor_batch(spark, some, store, allowlist)
+
+
+def daily_attacker_summary(spark, base):
+    """Run the alert ingest with attacker back-fill into a fresh store; return the daily summary that it keeps."""
+    store = Store(fresh_dir(spark, "store"))
+    ingest_alert_batch(spark, read_landed(spark, base, "alert_polls"), store, audit=read_landed(spark, base, "http_audit"))
+    placed = [F.when(F.col("alerts") > 0, F.col(c)).alias(c) for c in ("longitude", "latitude", "geo_address")]
+    return read_summary(spark, store).select("event_date", "src_ip", "alerts", "requests", *placed)
+
+
 def merge_weak_credentials(spark, base):
     return merged_weak(spark, base)
 
@@ -265,7 +330,7 @@ def attacker_traffic(spark, base):
 
 
 def request_counts(spark, base):
-    attackers = A.batch_attackers(_alert_records(spark, base), keep=("polled_at", "look_back_hours"))
+    attackers = computed_once(A.batch_attackers(_alert_records(spark, base), keep=("polled_at", "look_back_hours")), "attackers")
     pairs = TR.attacker_traffic(attackers, _audit(spark, base))
     return TR.request_counts(attackers, pairs)
 
@@ -273,17 +338,18 @@ def request_counts(spark, base):
 # --------------------------------------------------------------------------- allowlist
 
 def match_allowlist(spark, base):
-    return _match_allowlist(stored_attacks(spark, base), allowlist_entries(spark, base))
+    return _match_allowlist(computed_once(stored_attacks(spark, base), "attack-alerts"), allowlist_entries(spark, base))
 
 
 def attack_alerts_outside_allowlist(spark, base):
-    attacks = stored_attacks(spark, base).select(*A.ATTACK_COLUMNS)
+    attacks = computed_once(stored_attacks(spark, base).select(*A.ATTACK_COLUMNS), "attack-alerts")
     return outside_allowlist(attacks, allowlist_entries(spark, base), "src_ip").select(*A.ATTACK_COLUMNS)
 
 
 def blocklist_outside_allowlist(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
-    ips = R.distinct_sources(stored_attacks(spark, base), as_of, hours)
-    return exported(outside_allowlist(ips, allowlist_entries(spark, base), "ip").select("ip"), "blocklist", lines_of("ip"))
+    ips = computed_once(R.distinct_sources(stored_attacks(spark, base), as_of, hours), "attackers")
+    return exported(outside_allowlist(ips, allowlist_entries(spark, base), "ip").select("ip"),
+                    report_name("blocklist-outside-allowlist", hours), lines_of("ip"))
 
 
 # --------------------------------------------------------------------------- reports
@@ -293,13 +359,19 @@ def lines_of(column):
     return lambda rows, folder: write_lines(rows, column, folder)
 
 
+def report_name(name, hours):
+    """The name under which a report of this look-back is exported; ``exports.current_export`` finds the latest one."""
+    return f"{name}-{hours}-hours" if hours else f"{name}-all-history"
+
+
 def blocklist_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
-    return exported(R.distinct_sources(stored_attacks(spark, base), as_of, hours), "blocklist", lines_of("ip"))
+    return exported(R.distinct_sources(stored_attacks(spark, base), as_of, hours), report_name("blocklist", hours), lines_of("ip"))
 
 
 def sensor_blocklist_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
     """The distinct attack sources that the threat sensor stored, as a blocklist."""
-    return exported(R.distinct_sources(stored_sensor(spark, base)[0], as_of, hours), "sensor-blocklist", lines_of("ip"))
+    return exported(R.distinct_sources(stored_sensor(spark, base)[0], as_of, hours),
+                    report_name("sensor-blocklist", hours), lines_of("ip"))
 
 
 def blocklist_all_history(spark, base):
@@ -307,7 +379,7 @@ def blocklist_all_history(spark, base):
 
 
 def geo_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
-    return exported(R.source_locations(stored_attacks(spark, base), as_of, hours), "locations", write_geo_csv)
+    return exported(R.source_locations(stored_attacks(spark, base), as_of, hours), report_name("locations", hours), write_geo_csv)
 
 
 def geo_report_all_history(spark, base):
@@ -323,10 +395,15 @@ def attack_sources_per_day(spark, base):
 
 
 def attacker_log_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
-    order = ["polled_at", "poll_id", "audit_seq"]
-    lines = R.attacker_log_lines(stored_requests(spark, base), as_of, hours, keep=tuple(order))
-    kept = exported(lines, "attacker-logs", lambda rows, folder: write_per_source(rows, order, folder))
-    return kept.drop(*order)
+    """Access-log lines by attacker; the totals of the export are written beside it."""
+    requests = computed_once(stored_requests(spark, base), "http-logs")
+
+    def write(rows, folder):
+        write_per_source(rows, INGEST_ORDER, folder + "/logs")
+        R.export_totals(requests, as_of, hours).coalesce(1).write.json(folder + "/totals")
+
+    lines = R.attacker_log_lines(requests, as_of, hours, keep=tuple(INGEST_ORDER))
+    return exported(lines, report_name("attacker-logs", hours), write).drop(*INGEST_ORDER)
 
 
 def attacker_log_report_all_history(spark, base):
@@ -334,7 +411,9 @@ def attacker_log_report_all_history(spark, base):
 
 
 def live_log_report(spark, base):
-    return R.live_log_lines(stored_requests(spark, base))
+    """Raw access-log lines by poll and attacker, one output for each pair."""
+    lines = R.live_log_lines(stored_requests(spark, base).withColumn("_order", F.struct(*INGEST_ORDER)))
+    return exported(lines, "live-logs", lambda rows, folder: write_outputs(rows, ["poll_id", "src_ip"], ["_order"], folder)).drop("_order")
 
 
 def export_totals(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
@@ -355,7 +434,8 @@ def logs_for_source(spark, base, ip=LOG_SOURCE_IP, as_of=REPORT_AS_OF, hours=REP
 
 
 def weak_credential_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS, reveal=True):
-    return exported(R.weak_credential_lines(merged_weak(spark, base), as_of, hours, reveal), "credentials", lines_of("line"))
+    return exported(R.weak_credential_lines(merged_weak(spark, base), as_of, hours, reveal),
+                    report_name("credentials" if reveal else "masked-credentials", hours), lines_of("line"))
 
 
 def weak_credential_report_all_history(spark, base, reveal=True):
@@ -375,17 +455,17 @@ def enrich_domains(spark, base):
 
 
 def hosted_domain_report(spark, base, as_of=REPORT_AS_OF, hours=REPORT_HOURS):
-    return _domain_report(spark, base, R.distinct_sources(stored_attacks(spark, base), as_of, hours))
+    return _domain_report(spark, base, R.distinct_sources(stored_attacks(spark, base), as_of, hours), report_name("attacker-domains", hours))
 
 
 def blocklist_domain_report(spark, base):
-    return _domain_report(spark, base, read_blocklist(spark, base))
+    return _domain_report(spark, base, read_blocklist(spark, base), "blocklist-domains")
 
 
-def _domain_report(spark, base, addresses):
+def _domain_report(spark, base, addresses, name):
     blocks = domain_report(addresses, read_landed(spark, base, "reverse_ip_pages"),
                            read_landed(spark, base, "site_titles"), read_landed(spark, base, "whois_records"))
-    return exported(blocks, "hosted-domains", lines_of("block"))
+    return exported(blocks, name, lines_of("block"))
 
 
 # --------------------------------------------------------------------------- streams
@@ -420,3 +500,11 @@ def stream_sensor_ingest(spark, base, max_files_per_trigger=None):
                             max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return store.read_or_empty(spark, "sensor_alerts").select(*SENSOR_ALERT_COLUMNS)
+
+
+def stream_bounded_dedup(spark, base, max_files_per_trigger=None):
+    """Stream the alert polls through the deduplication with bounded memory; return kept and set-aside records."""
+    root = fresh_dir(spark, "stream-dedup")
+    start_bounded_dedup(spark, stream_source(base, "alert_polls"), root + "/out", root + "/checkpoint", available_now=True,
+                        max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return read_deduplicated(spark, root + "/out")

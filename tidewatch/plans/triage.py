@@ -11,6 +11,7 @@ from tidewatch.operators.sensor import SENSOR_ALERT_COLUMNS
 from tidewatch.operators.traffic import HTTP_LOG_COLUMNS
 from tidewatch.plans import jobs
 from tidewatch.plans.exports import exported, write_lines
+from tidewatch.plans.runs import computed_once
 from tidewatch.plans.sql import run_sql_on
 from tidewatch.sources.feeds import parse_alert_polls
 from tidewatch.sources.tables import read_landed
@@ -30,26 +31,25 @@ def alert_coverage_gaps(spark, base):
 
 
 def alert_evidence(spark, base):
-    return T.alert_evidence(jobs.stored_attacks(spark, base), jobs.stored_requests(spark, base))
+    return T.alert_evidence(*jobs.stored_tables(spark, base, "attack_alerts", "http_logs"))
 
 
 def blocklist_changes(spark, base, as_of=jobs.REPORT_AS_OF, hours=jobs.REPORT_HOURS):
     """The changes to the published blocklist; the new list is exported, one address a line."""
-    seen = jobs.stored_attacks(spark, base).select("src_ip", "event_time").unionByName(
-        jobs.stored_sensor(spark, base)[0].select("src_ip", "event_time"))
+    seen = computed_once(jobs.stored_attacks(spark, base).select("src_ip", "event_time").unionByName(
+        jobs.stored_sensor(spark, base)[0].select("src_ip", "event_time")), "seen-attackers")
     changes = T.blocklist_changes(R.distinct_sources(seen, as_of, hours), jobs.read_blocklist(spark, base), seen,
                                   jobs.allowlist_entries(spark, base))
-    return exported(changes, "blocklist", lambda rows, folder: write_lines(rows.where("change <> 'remove'"), "ip", folder))
+    return exported(changes, jobs.report_name("published-blocklist", hours), lambda rows, folder: write_lines(rows.where("change <> 'remove'"), "ip", folder))
 
 
 def exposed_accounts(spark, base):
-    return T.exposed_accounts(jobs.merged_weak(spark, base), jobs.stored_attacks(spark, base))
+    return T.exposed_accounts(*jobs.stored_tables(spark, base, "weak_credentials", "attack_alerts"))
 
 
 def attacker_profile(spark, base):
-    return T.attacker_profile(jobs.stored_attacks(spark, base), jobs.stored_sensor(spark, base)[0],
-                              jobs.stored_requests(spark, base), jobs.merged_weak(spark, base),
-                              read_landed(spark, base, "reverse_ip_pages"), jobs.allowlist_entries(spark, base))
+    tables = jobs.stored_tables(spark, base, "attack_alerts", "sensor_alerts", "http_logs", "weak_credentials")
+    return T.attacker_profile(*tables, read_landed(spark, base, "reverse_ip_pages"), jobs.allowlist_entries(spark, base))
 
 
 def sql(spark, base, text=ANSWERED_ATTACKERS_SQL, args=None):
@@ -57,10 +57,10 @@ def sql(spark, base, text=ANSWERED_ATTACKERS_SQL, args=None):
 
     The default statement counts the answered requests of attackers that both feeds know.
     """
-    tables = {"attack_alerts": jobs.stored_attacks(spark, base).select(*ATTACK_COLUMNS),
-              "weak_credentials": jobs.merged_weak(spark, base),
-              "http_logs": jobs.stored_requests(spark, base).select(*HTTP_LOG_COLUMNS),
-              "sensor_alerts": jobs.stored_sensor(spark, base)[0].select(*SENSOR_ALERT_COLUMNS),
+    attacks, findings, requests, sensor = jobs.stored_tables(
+        spark, base, "attack_alerts", "weak_credentials", "http_logs", "sensor_alerts")
+    tables = {"attack_alerts": attacks.select(*ATTACK_COLUMNS), "weak_credentials": findings,
+              "http_logs": requests.select(*HTTP_LOG_COLUMNS), "sensor_alerts": sensor.select(*SENSOR_ALERT_COLUMNS),
               "allowlist": jobs.allowlist_entries(spark, base)}
     result = run_sql_on(spark, tables, text, {"status": 200} if args is None else args)
     return exported(result, "sql", lambda rows, folder: rows.write.json(folder))

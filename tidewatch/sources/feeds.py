@@ -100,14 +100,15 @@ def _response_rejects(parsed: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- alerts
 
-def parse_alert_polls(polls: DataFrame) -> DataFrame:
+def parse_alert_polls(polls: DataFrame, to_spread: bool = True) -> DataFrame:
     """One row per poll with ``items`` (parsed elements) and ``response_error`` (null when valid).
 
     A response is valid when it is a complete JSON object whose ``code`` is
-    the number 0 and whose ``data.data`` is an array.
+    the number 0 and whose ``data.data`` is an array.  Streams cannot be
+    spread over the cores here.
     """
     env = F.from_json("response", _ALERT_ENVELOPE, _JSON_OPTIONS)
-    parsed = spread(polls).withColumn("_env", env)
+    parsed = (spread(polls) if to_spread else polls).withColumn("_env", env)
     code = F.col("_env.code")
     code_is_zero = _variant_is_number(code) & (F.try_variant_get(code, "$", "double") == 0)
     items = F.col("_env.data.data")
