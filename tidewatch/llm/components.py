@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.session import fresh_dir
@@ -18,8 +18,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _checksum(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _stored_links(links: DataFrame) -> tuple[DataFrame, dict]:
+    """Write the links, and tell by their number and a checksum whether a round has changed them."""
+    seen = Observation()
+    counted = links.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum"))
+    return stored(counted, "links"), seen.get
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,10 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the longest path; no round makes more links than it read.  Nulls and
     loops are ignored; a table without links gives no rows.
     """
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "links")
-    before = _checksum(links)
-    while True:
+    links, before = _stored_links(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while before["n"]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low"))
         large = (both.join(least, "a").where("b > a")
@@ -43,9 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.explode(F.expr(
             "CASE WHEN b = low THEN array(struct(a AS a, low AS b)) ELSE array(struct(b AS a, low AS b)) END"
         )).alias("link")).select("link.*").distinct()
-        new = stored(small, "links")
-        mark = _checksum(new)
-        links = new
+        links, mark = _stored_links(small)
         if mark == before:
             break
         before = mark

@@ -34,7 +34,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.bits import only_ids
 from tidewatch.llm.components import connected_components, stored
 from tidewatch.llm.hashing import mix, shingle_set
 from tidewatch.sources.tables import table_path
@@ -188,29 +187,31 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "size_a", "size_b", "shared"])
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, wide: DataFrame, min_percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, facts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole texts reach the similarity.
 
     Wide sketches first rule out pairs of long texts, then the texts of the
     remaining pairs are compared.
     """
     pairs = stored(pairs, "pairs")
-    sketched = only_ids(wide, "doc_id", _ends(pairs))
+    sketched = _rows_of(facts, pairs)
     for end in ("b", "a"):
         pairs = pairs.join(sketched.select(F.col("doc_id").alias(end), F.col("wide").alias(f"wide_{end}")), end)
     # Of two sets of different lanes the larger one's lowest is the smaller one's highest.
     x, y = (f"if(size(wide_{p}[0]) >= size(wide_{q}[0]), wide_{p}[0], wide_{p}[1])" for p, q in ("ab", "ba"))
     differing = F.expr(f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (n, k) -> n + k)")
     likely = stored(pairs.where(_room(differing, min_percent)).select("a", "b", "size_a", "size_b"), "likely-pairs")
-    texts = only_ids(docs, "doc_id", _ends(likely))
+    texts = _rows_of(docs, likely)
     with_texts = (likely.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
                   .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
     found = with_texts.mapInArrow(_overlaps, "a long, b long, size_a long, size_b long, shared long")
     return found.where(F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * min_percent).select("a", "b")
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _rows_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of documents that stand in a pair; while these are few, the others are not shuffled."""
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-documents")
+    return docs.join(ends, "doc_id", "left_semi")
 
 
 def _room(differing: Column, min_percent: int) -> Column:
@@ -252,8 +253,7 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
     buckets = stored(entries.select("signature", "doc_id", F.first("doc_id").over(by_signature).alias("pivot"),
                                     F.lead("doc_id").over(by_signature).isNotNull().alias("more"))
                      .where("more OR doc_id <> pivot").drop("more"), "signature-buckets")
-    facts = sets.select("doc_id", "size", "sketch").distinct()
-    wide = described.select("doc_id", "wide").dropDuplicates(["doc_id"])
+    facts = stored(sets.select("doc_id", "size", "sketch", "wide").dropDuplicates(["doc_id"]), "set-sketches")
 
     def side(name: str) -> DataFrame:
         return facts.select(F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"),
@@ -261,7 +261,7 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
 
     def check(pairs: DataFrame) -> DataFrame:
         likely = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_be_similar(min_percent))
-        return _similar(likely.select("a", "b", "size_a", "size_b"), texts, wide, min_percent)
+        return _similar(likely.select("a", "b", "size_a", "size_b"), texts, facts, min_percent)
 
     stars = buckets.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(check(stars), "similar-to-pivot")
@@ -271,14 +271,14 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
                 .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_rows = stored(labelled.join(mixed.where("low <> high").select("signature"), "signature", "left_semi")
-                       .join(facts, "doc_id"), "open-buckets")
+                       .join(facts.drop("wide"), "doc_id"), "open-buckets")
     left = open_rows.select("signature", "pivot", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "size", "sketch")])
     right = open_rows.select("signature", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "size", "sketch")])
     rest = (left.join(right, "signature")
             .where("doc_id_a < doc_id_b AND component_a <> component_b AND doc_id_a <> pivot")
             .where(_may_be_similar(min_percent))
             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "size_a", "size_b").distinct())
-    more = _similar(rest, texts, wide, min_percent)
+    more = _similar(rest, texts, facts, min_percent)
     groups = connected_components(links.unionByName(more))
     return (members.join(groups.select(F.col("node").alias("owner"), "component"), "owner", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
