@@ -72,6 +72,9 @@ def test_scores_against_plain_counts(spark):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
         assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert got[k].base_score == pytest.approx(base) and got[k].score < 0
+    new, seen = (spark.createDataFrame([(1000 + k, f"a {w}")], df.columns[:2]) for k, w in enumerate(("neverseen", "rare7")))
+    pair = {r.doc_id: r.score for r in score_texts(df.select("doc_id", "text").union(new).union(seen), F.col("doc_id") < 190).collect()}
+    assert pair[1000] < pair[1001]  # a made-up word is less likely than a rare one
     assert score_texts(df.limit(0), F.lit(True)).count() == 0
     assert score_texts(df.limit(3), F.lit(False)).count() == 3
 

@@ -1,7 +1,8 @@
 """Log-probabilities of whole texts under a recurrent language model and under plain word counts.
 
-Word counts come from all training texts.  The recurrent model predicts the
-most frequent words, the end of a text, and one class for all other words; a
+Word counts and recurrent weights are learned from all training texts.  Each
+task trains on its own texts, and the weights are averaged between rounds.
+The recurrent model predicts the most frequent words, the end of a text, and one class for all other words; a
 word of that class is then predicted by its count, so every word of the corpus
 has a probability of its own and all unseen words share one.
 
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 from tidewatch.llm import recurrent
 from tidewatch.llm.components import stored
 from tidewatch.llm.hashing import word_hashes
-from tidewatch.sources.tables import table_path
+from tidewatch.sources.tables import spread, table_path
 
 FREQUENT_WORDS = 1 << 20
 """At most this many words count as frequent: those with over 1/2**20 of all tokens (20 MB in every task)."""
-TRAINING_TEXTS = 3_000
-"""The recurrent weights are fitted to at most this many texts; the word counts come from all."""
-PASSES = 2
+TRAINING_ROUNDS = 2
+"""The training texts are dealt into so many parts by a hash of their ids; after each part the tasks' weights are averaged."""
+TOKENS_AT_A_TIME = 1 << 20
+"""A task trains on texts of about so many tokens at a time, which bounds its memory."""
+AVERAGING_TASKS = 16
 SMOOTHING = 0.1
 DISCOUNT = 0.5
 """Taken off the count of each word outside the vocabulary and given to unseen words."""
@@ -101,22 +104,48 @@ def build_lexicon(counts: DataFrame) -> tuple[Lexicon, np.ndarray]:
     return Lexicon(words, n, numbers, tokens, distinct, others, distinct - len(top) - (ends > 0)), by_number
 
 
+def _packed(weights: dict[str, np.ndarray], tokens: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"name": list(weights), "tokens": [tokens] * len(weights),
+                                       "value": [v.astype(np.float32).tobytes() for v in weights.values()]})
+
+
 def _fit(shared, start):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [shared.value.encode(t)[3] for b in batches for t in b.column("text").to_pylist()]
-        weights = start
-        for _ in range(PASSES if texts else 0):
-            weights = recurrent.train(weights, texts)
-        yield pa.RecordBatch.from_pydict({"name": list(weights), "value": [v.astype(np.float32).tobytes() for v in weights.values()]})
+        weights, texts, waiting, tokens = start.value, [], 0, 0
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                texts.append(shared.value.encode(text)[3])
+                waiting += len(texts[-1])
+                if waiting >= TOKENS_AT_A_TIME:
+                    weights, texts, waiting, tokens = recurrent.train(weights, texts), [], 0, tokens + waiting
+        if texts:
+            weights, tokens = recurrent.train(weights, texts), tokens + waiting
+        if tokens:
+            yield _packed(weights, tokens)
     return run
 
 
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of several tasks' weights, each counted by its tokens."""
+    sums, tokens = {}, {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            sums[row["name"]] = sums.get(row["name"], 0.0) + np.frombuffer(row["value"], np.float32).astype(np.float64) * row["tokens"]
+            tokens[row["name"]] = tokens.get(row["name"], 0) + row["tokens"]
+    for name, total in sums.items():
+        yield _packed({name: total / tokens[name]}, tokens[name])
+
+
 def fit_weights(texts: DataFrame, shared, start: dict) -> dict[str, np.ndarray]:
-    """Recurrent weights fitted, in one task, to at most ``TRAINING_TEXTS`` whole texts drawn by a hash of their ids."""
-    chosen = texts.select(F.col("doc_id").alias("_id"), F.xxhash64("doc_id").alias("_draw")).orderBy("_draw", "_id").limit(TRAINING_TEXTS)
-    sample = texts.join(F.broadcast(chosen.select("_id")), F.col("doc_id") == F.col("_id"), "left_semi").select("text")
-    rows = sample.repartition(1).mapInArrow(_fit(shared, start), "name string, value binary").collect()
-    return {r["name"]: np.frombuffer(r["value"], np.float32).reshape(start[r["name"]].shape) for r in rows} or start
+    """Recurrent weights fitted to every text of ``texts (doc_id, text)`` once."""
+    weights, context = start, texts.sparkSession.sparkContext
+    schema = "name string, tokens long, value binary"
+    for part in range(TRAINING_ROUNDS):
+        some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(TRAINING_ROUNDS)) == part).select("text")
+        fitted = some.mapInArrow(_fit(shared, context.broadcast(weights)), schema)
+        means = fitted.repartition(AVERAGING_TASKS, "name").mapInArrow(_average, schema).collect()  # one row for each array
+        weights = {r["name"]: np.frombuffer(r["value"], np.float32).reshape(start[r["name"]].shape) for r in means} or weights
+    return weights
 
 
 def _score(shared, weights):
@@ -156,7 +185,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counts = stored(word_counts(learned), "word-counts")
     lexicon, by_number = build_lexicon(counts)
     shared = context.broadcast(lexicon)
-    weights = context.broadcast(fit_weights(learned.select("doc_id", "text"), shared, recurrent.new_weights(by_number)))
+    weights = context.broadcast(fit_weights(spread(learned.select("doc_id", "text")), shared, recurrent.new_weights(by_number)))
 
     scored = texts.select("doc_id", "text").mapInArrow(
         _score(shared, weights), "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>")
@@ -165,7 +194,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     rows = rows.select("doc_id", "word", F.when(F.col("k") == 0, F.col("whole")).alias("whole"))
     rare = counts.where(F.col("n") * FREQUENT_WORDS <= lexicon.tokens)
     n, others = F.coalesce("n", F.lit(0)), float(max(lexicon.other_tokens, 1))
-    unseen = max(DISCOUNT * lexicon.other_distinct / others, 1 / (others + 1))
+    # As many unseen words are assumed as there are rare ones, and share what was taken off the counts.
+    unseen = DISCOUNT * max(lexicon.other_distinct, 1) / (lexicon.other_distinct + 1) / others
     base = F.log10((n + SMOOTHING) / F.lit(lexicon.tokens + SMOOTHING * (lexicon.distinct + 1)))
     score = F.log10(F.when(n > 0, (n - DISCOUNT) / F.lit(others)).otherwise(F.lit(unseen)))
     first = F.col("whole").isNotNull()
