@@ -141,9 +141,9 @@ def test_overlaps_survive_replaced_words(spark, benchmark):
              around([]), None, "", around(items[0][:8]), around(items[0][10:35])]
     df = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0]), (None, texts[0])], "doc_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_overlaps(df, table).collect()}
-    assert found == {(0, 0), (1, 0), (2, 1), (3, 2), (9, 0), (None, 0)}
+    assert found == {(0, 0), (1, 0), (2, 1), (3, 2), (4, 3), (9, 0), (None, 0)}
     kept = without_benchmark_texts(df.withColumn("item_id", F.lit(1)), table)
-    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7, 8] and kept.columns == ["doc_id", "text", "item_id"]
+    assert sorted(r.doc_id for r in kept.collect()) == [5, 6, 7, 8] and kept.columns == ["doc_id", "text", "item_id"]
     assert benchmark_overlaps(df, table.limit(0)).count() == 0 and benchmark_overlaps(df.limit(0), table).count() == 0
 
 
@@ -166,6 +166,19 @@ def test_no_run_with_four_fifths_unchanged_is_missed(spark):
     assert set(map(tuple, benchmark_overlaps(df, table).collect())) == expected
 
 
+def test_short_items_are_found_as_they_are(spark):
+    # Made up for the test.
+    items = [(1, "What is the boiling point of water?"), (2, "name a colour"), (3, "..."), (4, None), (2, "Name a colour!"),
+             (5, "one two three four five six seven eight nine ten eleven")]
+    texts = ["Quiz: what is the BOILING point of water (in Celsius)?", "what is the boiling point of milk?", "Name a colour.",
+             "Please name a colour", None, "", "one two three four five six seven eight nine ten eleven " * 2,
+             "what is the boiling point of"]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(map(tuple, benchmark_overlaps(df, table).collect()))
+    assert found == [(0, 1, 7, 7), (2, 2, 3, 3), (6, 5, 11, 11)]
+
+
 def test_raking_meets_all_targets(spark):
     draw = random.Random(6)
     cells = [(f"s{a}", f"l{b}", f"t{c}", draw.randrange(1, 1000)) for a in range(4) for b in range(3) for c in range(2)]

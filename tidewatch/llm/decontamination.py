@@ -29,6 +29,9 @@ replaced, one of them still fits in somewhere.
 OVERLAP_WORDS = 20
 MIN_SHARED = 0.8
 LEAST_WORDS = 12
+"""Shorter items have too few words for a replaced one to be told from chance, so they are searched for as they are."""
+LEAST_INSIDE = 5
+"""Items shorter than this say little inside other text and count only where they are the whole text."""
 ALWAYS = [k for k, looks in enumerate(zip(*MASKS)) if set(looks) == {"1"}]
 """The positions at which all masks look."""
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+', 0)"
@@ -71,13 +74,37 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored.  An item counts as repeated when some run of
     ``OVERLAP_WORDS`` of its words (the whole item, if it is shorter) stands
     in the text with at least ``MIN_SHARED`` of the words unchanged; case and
-    punctuation are ignored.  Items of under ``LEAST_WORDS`` words are too short to
-    tell a leak from chance and are not searched for.  Null and empty texts
+    punctuation are ignored.  An item of under ``LEAST_WORDS`` words must stand in
+    the text unchanged, one of under ``LEAST_INSIDE`` must be the whole text, and
+    one without words is never found.  Null and empty texts
     repeat nothing; repeated rows and ids give one result row for each pair
     of ids, null ids included.
     """
     items = _hashed_words(benchmark.select("item_id", "text")).drop("text")
-    items = items.where(F.size("words") >= LEAST_WORDS)
+    found = _long_overlaps(docs, items.where(F.size("words") >= LEAST_WORDS))
+    short = items.where(F.size("words").between(1, LEAST_WORDS - 1))
+    lengths = [r[0] for r in short.select(F.size("words")).distinct().collect()]  # under LEAST_WORDS numbers
+    return found.unionByName(_short_overlaps(docs, short, sorted(lengths))) if lengths else found
+
+
+def _short_overlaps(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Items of these lengths that stand unchanged in a text."""
+    items = stored(items.select("item_id", F.col("words").alias("item_words"), F.xxhash64("words").alias("run")).distinct(), "short-items")
+    texts = _hashed_words(docs.select("doc_id", "text")).drop("text").withColumn("bits", bit_table(items.select("run")))
+    runs = []
+    for n in lengths:
+        fits = f"size(words) >= {n}" if n >= LEAST_INSIDE else f"size(words) = {n}"
+        places = f"if({fits}, sequence(1, size(words) - {n - 1}), CAST(array() AS ARRAY<INT>))"
+        runs.append(f"filter(transform({places}, i -> struct(xxhash64(slice(words, i, {n})) AS run, i AS place, {n} AS n)), "
+                    f"s -> {may_contain('bits', 's.run')})")
+    hits = texts.select("doc_id", "words", F.explode(F.expr(f"concat({', '.join(runs)})")).alias("hit")).select(
+        "doc_id", "hit.run", F.expr("slice(words, hit.place, hit.n)").alias("found_words")).distinct()
+    return hits.join(items, "run").where("found_words = item_words").select(
+        "doc_id", "item_id", F.size("item_words").alias("shared_words"), F.size("item_words").alias("compared_words")).distinct()
+
+
+def _long_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of ``LEAST_WORDS`` words or more of which a run stands in a text, with few words replaced."""
     length = f"least(size(words), {OVERLAP_WORDS})"
     # Runs of the item that contain the place start from the first to the last of these places in "item_words".
     seeds = stored(_seeds(items, "s.seed IS NOT NULL").select(
