@@ -143,7 +143,8 @@ def fit_weights(texts: DataFrame, shared, start: dict) -> dict[str, np.ndarray]:
     for part in range(TRAINING_ROUNDS):
         some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(TRAINING_ROUNDS)) == part).select("text")
         fitted = some.mapInArrow(_fit(shared, context.broadcast(weights)), schema)
-        means = fitted.repartition(AVERAGING_TASKS, "name").mapInArrow(_average, schema).collect()  # one row for each array
+        means = fitted.repartition(AVERAGING_TASKS).mapInArrow(_average, schema).toArrow()  # at most AVERAGING_TASKS models
+        means = [row for batch in _average(means.to_batches()) for row in batch.to_pylist()]
         weights = {r["name"]: np.frombuffer(r["value"], np.float32).reshape(start[r["name"]].shape) for r in means} or weights
     return weights
 

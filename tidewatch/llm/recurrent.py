@@ -116,7 +116,7 @@ def log_likelihoods(w: dict, texts: list[np.ndarray], lanes: int = 256, steps: i
     return total
 
 
-def train(w: dict, texts: list[np.ndarray], lanes: int = 256, steps: int = 24, rate: float = 0.008) -> dict:
+def train(w: dict, texts: list[np.ndarray], lanes: int = 512, steps: int = 24, rate: float = 0.01) -> dict:
     """One pass over the texts with truncated backpropagation and Adam; returns new weights."""
     w = {k: v.copy() for k, v in w.items()}
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
