@@ -28,7 +28,7 @@ from tidewatch.sources.tables import table_path
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects as poor or toxic."""
     model = train_quality_model(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    rows = docs.select("text", "lang", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = docs.select("text", "lang", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return score_quality(rows, model).where(F.col("quality_score") >= KEEP_FROM).select("row.*")
 
 

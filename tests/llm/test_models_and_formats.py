@@ -91,10 +91,11 @@ def graded(spark):
         kind = k % 6
         if kind == 1:
             words[3], words[9] = "nasty", "awful,"
-        rows.append((k, " | ".join(words) if kind == 0 else " ".join(words) + ".", "en"))
+        rows.append((k, " | ".join(words) if kind == 0 else " ".join(words) + ".", "en", f"s{k % 7}"))
         if k < 700:
             labels.append((k, int(kind != 0), int(kind == 1)))
-    docs = spark.createDataFrame(rows + [(1000, None, None), (1001, "", "en"), (None, "w1 w2", "xx")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(1000, None, None, None), (1001, "", "en", "s1"), (None, "w1 w2", "xx", "")],
+                                 "doc_id long, text string, lang string, source string")
     return docs, spark.createDataFrame(labels + [(3000, None, 1)], "doc_id long, quality int, toxic int")
 
 
@@ -108,6 +109,27 @@ def test_quality_on_documents_without_labels(graded):
     assert right.mean() > 0.95
 
 
+def test_views_teach_each_other_on_the_whole_table(spark):
+    """Made-up table rows use words that no labelled document has; the text view can only learn them from the other view."""
+    draw = random.Random(4)
+    rows, labels = [], []
+    for k in range(8000):
+        poor, labelled = k % 3 == 0, k < 2400
+        words = [f"w{draw.randrange(300)}" for _ in range(12)]
+        if poor:
+            words[2:6] = [("old" if labelled else "new") + str(draw.randrange(5)) for _ in range(4)]
+        rows.append((k, (" | " if poor and k < 7800 else " ").join(words) + ".", "en", "s"))
+        if labelled:
+            labels.append((k, int(not poor), 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    found = []
+    for rounds in (0, 2):
+        scored = score_quality(docs.where("doc_id >= 7800"), train_quality_model(docs, labels, rounds)).toPandas()
+        found.append(((scored.text_score < 0.5) == (scored.doc_id % 3 == 0)).mean())
+    assert found[0] < 0.8 and found[1] > 0.95
+
+
 def test_quality_without_labels_keeps_everything(graded):
     docs, labels = graded
     assert train_quality_model(docs, labels.limit(0)) is None
