@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.decontamination import benchmark_overlaps, without_benchmark_texts
 from tidewatch.llm.fingerprints import document_fingerprints, likeness, with_fingerprint
-from tidewatch.llm.mixing import DIMENSIONS, mix, rake
+from tidewatch.llm.mixing import DIMENSIONS, mix, rake, reached_targets
 from tidewatch.llm.personal_data import find_personal_data, mask_personal_data
 
 PLAIN = {
@@ -211,3 +211,15 @@ def test_the_drawn_tokens_meet_the_targets(spark):
     assert drawn.n_tokens.sum() == pytest.approx(sum(5 + k % 20 for k in range(20_000)) / 2, rel=0.05)
     for (dimension, value), share in wanted.items():
         assert drawn[drawn[dimension] == value].n_tokens.sum() / drawn.n_tokens.sum() == pytest.approx(share, abs=0.02)
+
+
+def test_no_document_is_repeated_beyond_the_limit(spark):
+    rows = [(k, "word " * 10, "tiny" if k % 200 == 0 else "large", "en", "x") for k in range(20_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    targets = spark.createDataFrame([("source", "tiny", 0.5), ("source", "large", 0.5), ("lang", "en", 1.0), ("topic", "x", 1.0)],
+                                    "dimension string, value string, share double")
+    drawn = mix(df, F.col("topic"), targets, max_copies=4).toPandas()
+    assert drawn[drawn.source == "tiny"].groupby("doc_id").size().eq(4).all() and (drawn.source == "tiny").sum() == 400
+    cells = spark.createDataFrame([("tiny", "en", "x", 1000), ("large", "en", "x", 199_000)], "source string, lang string, topic string, tokens long")
+    reached = {r.value: r.reached for r in reached_targets(rake(cells, targets, max_gain=8), targets).collect()}
+    assert reached["tiny"] == pytest.approx(0.04, abs=0.005) and reached["en"] == pytest.approx(1)
