@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from tidewatch.operators.reports import distinct_sources, in_time_window
+from tidewatch.operators.routing import route_alerts
 from tidewatch.plans import jobs
 from tidewatch.plans.ingest import ingest_alert_batch
 from tidewatch.plans.store import Store
@@ -35,6 +36,13 @@ def test_no_pair_joins_or_python_rows(spark, root, job):
         assert op not in plan
 
 
+def test_routing_reads_each_address_once(spark):
+    records = spark.createDataFrame([("scan", "198.18.0.1"), ("scan", "10.0.0.1"), ("scan", "10.0.0")], "name string, src_ip string")
+    routed = route_alerts(records).select("route")
+    assert [r.route for r in routed.collect()] == ["attack", "dropped", "rejected"]
+    assert routed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_busy_source_is_combined_before_the_shuffle(spark):
     # One address holds a third of the rows.
     rows = [("198.18.0.1" if i % 3 == 0 else f"198.19.{i % 250}.{i % 200}", dt.datetime(2026, 3, 30, 12))
