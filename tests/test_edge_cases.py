@@ -212,3 +212,19 @@ def test_from_epoch_round_trip(spark):
     from tidewatch.functions.times import from_epoch
     got = one_col(spark, [1772323200, 0, None], lambda c: from_epoch(c, 8), kind="bigint")
     assert got == ["2026-03-01 08:00:00", "1970-01-01 08:00:00", None]
+
+
+def test_records_read_at_once_equal_those_read_one_by_one(spark):
+    """The same values beside plain records only, and beside an element that is none; all made up for the test."""
+    values = {'"a"': "a", "7": "7", "1.50": "1.5", '"\\"Infinity\\""': '"Infinity"', "-1e400": "-Infinity", "null": None, "true": "true",
+              '{"x": [1, 2.50]}': '{"x":[1,2.5]}', '""': "", '"\\ud83d\\ude00"': "\U0001f600", '"\\u4e2d"': "中"}
+    polls = []
+    for i, value in enumerate(values):
+        record = '{"事件ID(eventId)": "e", "来源地理详细地址(srcGeoAddress)": %s}' % value
+        polls += [(2 * i + k, "c", dt.datetime(2026, 3, 1), 1, '{"code": 0, "data": {"data": [%s]}}' % items)
+                  for k, items in enumerate([record, record + ', "{}"'])]
+    df = spark.createDataFrame(polls, ALERT_POLLS)
+    got = {r.poll_id: (r.position, r.geo_address) for r in read_alert_records(df).collect()}
+    assert got == {2 * i + k: (0, text) for i, text in enumerate(values.values()) for k in (0, 1)}
+    assert [(r.poll_id, r.record_position) for r in alert_envelope_rejects(df).orderBy("poll_id").where("reason LIKE 'element%'").collect()] \
+        == [(2 * i + 1, 1) for i in range(len(values))]

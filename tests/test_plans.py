@@ -11,6 +11,8 @@ from tidewatch.operators.routing import route_alerts
 from tidewatch.plans import jobs
 from tidewatch.plans.ingest import ingest_alert_batch
 from tidewatch.plans.store import Store
+from tidewatch.schemas import ALERT_POLLS
+from tidewatch.sources.feeds import parse_alert_polls
 from tidewatch.sources.tables import read_landed
 
 REPORTS = [
@@ -43,6 +45,12 @@ def test_routing_reads_each_address_once(spark):
     assert routed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
 
 
+def test_each_response_is_checked_once(spark):
+    polls = spark.createDataFrame([(1, "c", dt.datetime(2026, 3, 1), 1, '{"code": 0, "data": {"data": []}}')], ALERT_POLLS)
+    plan = parse_alert_polls(polls)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lengthOfJsonArray(") == 1
+
+
 def test_busy_source_is_combined_before_the_shuffle(spark):
     # One address holds a third of the rows.
     rows = [("198.18.0.1" if i % 3 == 0 else f"198.19.{i % 250}.{i % 200}", dt.datetime(2026, 3, 30, 12))
